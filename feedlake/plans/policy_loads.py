@@ -8,7 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators import merge as mg
 from feedlake.operators import policy_landing as pl
+from feedlake.operators import policy_links as lk
+from feedlake.operators import policy_normalize as pn
 from feedlake.sources import feed_pages
 from feedlake.tables import Tables
 
@@ -66,3 +69,81 @@ def policy_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("run_date", "pages",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("good_pages", "records", "policies", "new_hashes")])
+
+
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_policy_records(spark, tables_dir)
+
+
+def parse_policy_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application range, business dates and feed timestamps of each latest record."""
+    df = pn.with_record(_latest(spark, tables_dir))
+    return df.select("policy_id", *pn.date_columns())
+
+
+def cleanse_policy_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed text fields and view count of each latest record."""
+    df = pn.with_record(_latest(spark, tables_dir))
+    return df.select("policy_id", *pn.text_columns())
+
+
+def decode_policy_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four coded enums of each latest record."""
+    df = pn.with_record(_latest(spark, tables_dir))
+    return df.select("policy_id", *pn.code_columns())
+
+
+def split_policy_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of the seven multi-valued fields of each latest record."""
+    return pn.split_lists(_latest(spark, tables_dir))
+
+
+def project_policy_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One eligibility row per latest record."""
+    return pn.project_eligibility(_latest(spark, tables_dir))
+
+
+def normalize_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed core row of each latest record."""
+    return pn.normalize_policies(_latest(spark, tables_dir))
+
+
+def upsert_policy_core(spark: SparkSession, tables_dir: str, run_ts=RUN_TS) -> DataFrame:
+    """Next core policy table after applying the changed records (overwrite in place)."""
+    t = Tables(spark, tables_dir)
+    changed = changed_policies(spark, tables_dir)
+    source = pn.normalize_policies(changed)
+    merged = mg.upsert(t.policy_core, source, ["id"], run_ts)
+    return merged.select("id", "content_hash", "title", "views", "apply_type", "status", "created_at", "updated_at")
+
+
+def upsert_policy_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next eligibility table after applying the changed records."""
+    t = Tables(spark, tables_dir)
+    source = pn.project_eligibility(changed_policies(spark, tables_dir))
+    return mg.upsert(t.policy_eligibility, source, ["policy_id"], RUN_TS, preserve=(), updated="")
+
+
+def _resolved(spark: SparkSession, tables_dir: str, latest: DataFrame | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    tokens = pn.split_lists(latest if latest is not None else _latest(spark, tables_dir))
+    return lk.resolve_tokens(tokens, lk.token_lookup(t.district, t.category, t.policy_code))
+
+
+def resolve_policy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (policy, facet, dimension id) of every resolvable token of the latest records."""
+    return lk.resolved_pairs(_resolved(spark, tables_dir))
+
+
+def unknown_policy_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens matching no dimension row, per facet, with the number of policies carrying them."""
+    return lk.unknown_tokens(_resolved(spark, tables_dir))
+
+
+def sync_policy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next bridge state for the changed policies: new pairs inserted, dropped pairs removed."""
+    t = Tables(spark, tables_dir)
+    changed = changed_policies(spark, tables_dir)
+    batch = changed.select("policy_id")
+    wanted = lk.resolved_pairs(_resolved(spark, tables_dir, latest=changed))
+    return mg.sync_bridge(t.policy_link, wanted, batch, "policy_id", ["policy_id", "facet", "value_id"])
