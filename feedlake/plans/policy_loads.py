@@ -147,3 +147,15 @@ def sync_policy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = changed.select("policy_id")
     wanted = lk.resolved_pairs(_resolved(spark, tables_dir, latest=changed))
     return mg.sync_bridge(t.policy_link, wanted, batch, "policy_id", ["policy_id", "facet", "value_id"])
+
+
+def redact_page_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both raw page logs with the feed API key masked in the stored request parameters."""
+    from feedlake.sources.redact import redact_params
+    t = Tables(spark, tables_dir)
+    pol = t.policy_pages.select(F.lit("policy").alias("source"), "ingested_at", "page_no", "http_status",
+                                redact_params(F.col("query_params")).alias("query_params"))
+    prod = t.product_pages.select(F.lit("product").alias("source"), "ingested_at",
+                                  F.col("now_page_no").alias("page_no"), "http_status",
+                                  redact_params(F.col("query_params")).alias("query_params"))
+    return pol.unionByName(prod)
