@@ -43,13 +43,19 @@ def _lowercase_hex_escapes(s: Column) -> Column:
 
 def canonical_json(obj: Column, drop_keys: Sequence[str] = ()) -> Column:
     """Compact JSON of a ``map<string, variant>`` object with keys sorted at every level,
-    non-ASCII unescaped, optionally without some top-level keys.  NULL for NULL."""
-    keys = F.array_sort(F.map_keys(obj))
+    non-ASCII unescaped, optionally without some top-level keys.  NULL for NULL.
+
+    The map is walked once through ``map_entries`` (a per-key lookup would evaluate
+    the map again for every key); each entry becomes (key, "key":value text) and the
+    pairs are sorted by key.
+    """
+    pairs = F.transform(F.map_entries(obj), lambda e: F.struct(
+        e["key"].alias("k"),
+        F.concat(F.to_json(e["key"].cast("variant")), F.lit(":"), _value_text(e["value"])).alias("t")))
     if drop_keys:
         drop = F.array(*[F.lit(k) for k in drop_keys])
-        keys = F.filter(keys, lambda k: ~F.array_contains(drop, k))
-    parts = F.transform(keys, lambda k: F.concat(F.to_json(k.cast("variant")), F.lit(":"),
-                                                 _value_text(F.element_at(obj, k))))
+        pairs = F.filter(pairs, lambda p: ~F.array_contains(drop, p["k"]))
+    parts = F.transform(F.array_sort(pairs), lambda p: p["t"])
     body = F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
     return F.when(obj.isNull(), F.lit(None).cast("string")).otherwise(_lowercase_hex_escapes(body))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import json as js
+from feedlake.tables import spread
 
 PRODUCT_SOURCES = {"DEPOSIT": "finlife_deposit", "SAVING": "finlife_saving"}
 
@@ -35,7 +36,7 @@ def policy_page_view(pages: DataFrame) -> DataFrame:
     """Per page: parsed payload, its record root ``R`` and the record list, with a
     ``page_problem`` of 'http_status', 'bad_json', 'no_list' or NULL."""
     v = js.parse_object(F.col("payload"))
-    df = pages.select("ingest_id", "ingested_at", "page_no", "http_status", v.alias("_v"))
+    df = spread(pages).select("ingest_id", "ingested_at", "page_no", "http_status", v.alias("_v"))
     result_obj = js.as_object(F.variant_get(F.col("_v"), "$.result", "variant")).isNotNull()
     root = F.when(result_obj, F.variant_get(F.col("_v"), "$.result", "variant")).otherwise(F.col("_v"))
     df = df.withColumn("_r", root)
@@ -103,7 +104,7 @@ def product_page_items(pages: DataFrame, list_name: str) -> DataFrame:
     """Object items of ``result.<list_name>`` with a non-empty ``fin_prdt_cd``:
     ``product_type, ext_source, ingested_at, page_no, position, record, fin_prdt_cd``."""
     v = js.parse_object(F.col("payload"))
-    df = pages.select("product_type", "ingested_at", F.col("now_page_no").alias("page_no"), v.alias("_v"))
+    df = spread(pages).select("product_type", "ingested_at", F.col("now_page_no").alias("page_no"), v.alias("_v"))
     arr = F.try_variant_get(F.col("_v"), f"$.result.{list_name}", "array<variant>")
     items = df.select("product_type", "ingested_at", "page_no", F.posexplode(arr).alias("position", "_item"))
     items = items.withColumn("record", js.as_object(F.col("_item"))).where(F.col("record").isNotNull())

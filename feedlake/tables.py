@@ -32,3 +32,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A page log stored as a few large row groups would otherwise parse all its JSON in
+    one or two tasks; an input already split finely is returned as it is (no shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
