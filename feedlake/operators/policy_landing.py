@@ -21,9 +21,12 @@ def _arrival():
 def landing_from_pages(pages: DataFrame, landing: DataFrame | None = None) -> DataFrame:
     """New landing rows from raw pages: first arrival of each (policy_id, record_hash)
     not yet in ``landing``."""
-    records = feed_pages.policy_records(pages)
-    new = land(landing, records, LANDING_KEY, _arrival())
-    return new.select(*LANDING_COLUMNS)
+    return first_arrival_landing(feed_pages.policy_records(pages), landing)
+
+
+def first_arrival_landing(records: DataFrame, landing: DataFrame | None = None) -> DataFrame:
+    """New landing rows from exploded records (``feed_pages.policy_records``)."""
+    return land(landing, records, LANDING_KEY, _arrival()).select(*LANDING_COLUMNS)
 
 
 def latest_records(landing: DataFrame, since=None) -> DataFrame:

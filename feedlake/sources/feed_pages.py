@@ -32,28 +32,52 @@ def _whole_number(v: Column, path: str) -> Column:
     return F.coalesce(as_num, as_txt)
 
 
+def is_object(v: Column) -> Column:
+    """True when a variant is a JSON object, false for anything else (NULL stays NULL).
+
+    An object casts to the empty struct; other values do not.  Unlike a cast to a map,
+    this copies none of the object's values.
+    """
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def policy_page_view(pages: DataFrame) -> DataFrame:
-    """Per page: parsed payload, its record root ``R`` and the record list, with a
-    ``page_problem`` of 'http_status', 'bad_json', 'no_list' or NULL."""
+    """Per page: parsed payload, its record list ``_items`` and a ``page_problem`` of
+    'http_status', 'bad_json', 'no_list' or NULL.
+
+    ``_items`` is NULL on every page with a problem, so exploding it needs no filter
+    before the explode.  Explode it with an outer generator and filter on the generated
+    position: a filter on the list itself (written, or inferred by Spark for a plain
+    explode) is pushed below the projections and repeats the JSON parse in its condition.
+    """
     v = js.parse_object(F.col("payload"))
     df = spread(pages).select("ingest_id", "ingested_at", "page_no", "http_status", v.alias("_v"))
-    result_obj = js.as_object(F.variant_get(F.col("_v"), "$.result", "variant")).isNotNull()
-    root = F.when(result_obj, F.variant_get(F.col("_v"), "$.result", "variant")).otherwise(F.col("_v"))
-    df = df.withColumn("_r", root)
-    records = F.coalesce(_nonempty_array(F.col("_r"), "$.youthPolicyList"), _nonempty_array(F.col("_r"), "$.items"))
-    df = df.withColumn("_items", records)
+    # R is payload.result when that is an object, else the root.
+    df = df.withColumn("_has_result", is_object(F.variant_get(F.col("_v"), "$.result", "variant")))
+
+    def listed(name: str) -> Column:
+        return F.when(F.col("_has_result"), F.try_variant_get(F.col("_v"), f"$.result.{name}", "array<variant>")) \
+                .otherwise(F.try_variant_get(F.col("_v"), f"$.{name}", "array<variant>"))
+
+    df = df.select("ingest_id", "ingested_at", "page_no", "http_status", "_v",
+                   listed("youthPolicyList").alias("_list"), listed("items").alias("_alt"))
+    records = F.when(F.size(F.col("_list")) > 0, F.col("_list")).when(F.size(F.col("_alt")) > 0, F.col("_alt"))
     problem = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
                 .when(F.col("_v").isNull(), F.lit("bad_json"))
-                .when(F.col("_items").isNull(), F.lit("no_list")))
-    return df.withColumn("page_problem", problem)
+                .when(records.isNull(), F.lit("no_list")))
+    df = df.select("ingest_id", "ingested_at", "page_no", "http_status", "_v", problem.alias("page_problem"),
+                   records.alias("_records"))
+    return df.select("ingest_id", "ingested_at", "page_no", "http_status", "_v", "page_problem",
+                     F.when(F.col("page_problem").isNull(), F.col("_records")).alias("_items"))
 
 
 def policy_page_items(pages: DataFrame) -> DataFrame:
     """One row per item of every well-formed status-200 policy page:
     ``raw_ingest_id, ingested_at, page_no, position, record`` (record = map<string,variant>,
     NULL for non-object items)."""
-    view = policy_page_view(pages).where(F.col("page_problem").isNull())
-    items = view.select("ingest_id", "ingested_at", "page_no", F.posexplode("_items").alias("position", "_item"))
+    view = policy_page_view(pages)
+    items = (view.select("ingest_id", "ingested_at", "page_no", F.posexplode_outer("_items").alias("position", "_item"))
+                 .where(F.col("position").isNotNull()))
     return items.select(F.col("ingest_id").alias("raw_ingest_id"), "ingested_at", "page_no",
                         F.col("position").cast("int").alias("position"),
                         js.as_object(F.col("_item")).alias("record"))
@@ -75,9 +99,11 @@ def rejected_policy_records(pages: DataFrame) -> DataFrame:
     """Pages that cannot be landed (one row per distinct ingest_id, first failing check)
     and keyless object records (with their position in the list)."""
     view = policy_page_view(pages)
-    bad_pages = (view.where(F.col("page_problem").isNotNull())
-                 .select("ingest_id", F.col("page_problem").alias("reason"),
-                         F.lit(None).cast("int").alias("position")))
+    # The filter sits on a column computed after the view's projections; see
+    # policy_page_view for why the page itself is never filtered before that.
+    bad_pages = (view.select("ingest_id", F.explode_outer(F.array(F.col("page_problem"))).alias("reason"),
+                             F.lit(None).cast("int").alias("position"))
+                     .where(F.col("reason").isNotNull()))
     items = policy_page_items(pages).where(F.col("record").isNotNull())
     keyless = (items.where(js.field_text(F.col("record"), "plcyNo").isNull())
                .select(F.col("raw_ingest_id").alias("ingest_id"), F.lit("no_key").alias("reason"), "position"))
@@ -88,7 +114,7 @@ def policy_page_metadata(pages: DataFrame) -> DataFrame:
     """Per page row: reported total count, page size and total pages (0 when unknown)."""
     v = js.parse_object(F.col("payload"))
     df = pages.select("ingest_id", "page_no", v.alias("_v"))
-    result_obj = js.as_object(F.variant_get(F.col("_v"), "$.result", "variant")).isNotNull()
+    result_obj = is_object(F.variant_get(F.col("_v"), "$.result", "variant"))
     r = F.when(result_obj, F.variant_get(F.col("_v"), "$.result", "variant")).otherwise(F.col("_v"))
     df = df.withColumn("_r", r)
     total = _whole_number(F.col("_r"), "$.paging.totCount")
@@ -106,7 +132,9 @@ def product_page_items(pages: DataFrame, list_name: str) -> DataFrame:
     v = js.parse_object(F.col("payload"))
     df = spread(pages).select("product_type", "ingested_at", F.col("now_page_no").alias("page_no"), v.alias("_v"))
     arr = F.try_variant_get(F.col("_v"), f"$.result.{list_name}", "array<variant>")
-    items = df.select("product_type", "ingested_at", "page_no", F.posexplode(arr).alias("position", "_item"))
+    # Outer explode plus a filter on the generated column, as for policy pages.
+    items = (df.select("product_type", "ingested_at", "page_no", F.posexplode_outer(arr).alias("position", "_item"))
+               .where(F.col("position").isNotNull()))
     items = items.withColumn("record", js.as_object(F.col("_item"))).where(F.col("record").isNotNull())
     code = js.field_text(F.col("record"), "fin_prdt_cd")
     source = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in PRODUCT_SOURCES.items() for x in kv]),
@@ -121,7 +149,7 @@ def product_page_metadata(pages: DataFrame) -> DataFrame:
     v = js.parse_object(F.col("payload"))
     df = pages.select("ingested_at", "product_type", v.alias("_v"))
     r = F.variant_get(F.col("_v"), "$.result", "variant")
-    df = df.withColumn("_r", F.when(js.as_object(r).isNotNull(), r))
+    df = df.withColumn("_r", F.when(is_object(r), r))
     max_page = _whole_number(F.col("_r"), "$.max_page_no")
 
     def list_len(name: str) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,15 @@ from feedlake.sources import feed_pages
 
 
 def _read_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
-    if not os.path.exists(path) or not any(n.endswith(".parquet") for n in os.listdir(path)):
+    """The stored arrivals, or None before the first micro-batch has written any.
+
+    Read through Spark so that the folder may live on any file system the cluster
+    shares (HDFS, object stores), not only a local disk.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
         return None
-    return spark.read.parquet(path)
 
 
 def append_earlier(spark: SparkSession, candidates: DataFrame, path: str, keys: Sequence[str],
