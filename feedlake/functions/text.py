@@ -77,9 +77,13 @@ def trigrams(col: Column) -> Column:
     return F.array_distinct(F.flatten(grams))
 
 
-def trigram_similarity(text: Column, word_grams: Column) -> Column:
-    """|A∩B| / |A∪B| of trigram sets; 0 if either is empty, NULL for NULL text."""
-    grams = trigrams(text)
+def trigram_similarity(text: Column, word_grams: Column, text_grams: Column | None = None) -> Column:
+    """|A∩B| / |A∪B| of trigram sets; 0 if either is empty, NULL for NULL text.
+
+    Pass ``text_grams`` when the text's trigram set is already a column, so it is not
+    computed again for every use in this formula.
+    """
+    grams = trigrams(text) if text_grams is None else text_grams
     inter = F.size(F.array_intersect(grams, word_grams))
     union = F.size(F.array_union(grams, word_grams))
     return (F.when(text.isNull(), F.lit(None).cast("double"))

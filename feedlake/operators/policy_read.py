@@ -91,20 +91,38 @@ def restricted_facet_ids(link: DataFrame, names: DataFrame, eligibility: DataFra
     return facet_ids(link, names, facet, values).join(restricted, "id", "left_semi")
 
 
+def fuzzy_matches(df: DataFrame, cols: Sequence[str], words: Sequence[str], threshold: float) -> DataFrame:
+    """One row per (row of ``df``, word) where some column has trigram similarity >=
+    ``threshold`` with the word or contains it case-insensitively ('%' and '_' act as
+    wildcards).  Adds ``word`` and ``score``, the greatest similarity over ``cols``.
+
+    Each text's trigram set is computed once per row in a projection; the words are
+    scored inside one generator over that row, and the match filter reads the generated
+    column, so Spark cannot push it below the projection and recompute the trigrams.
+    """
+    cols, words = list(cols), list(words)
+    base = df.columns
+    grams = df.select("*", *[tx.trigrams(F.col(c)).alias(f"_g{i}") for i, c in enumerate(cols)],
+                      *[tx.trigrams(F.lit(w)).alias(f"_w{j}") for j, w in enumerate(words)])
+    per_word = []
+    for j, w in enumerate(words):
+        pattern = tx.like_pattern(w)
+        sims = [tx.trigram_similarity(F.col(c), F.col(f"_w{j}"), F.col(f"_g{i}")) for i, c in enumerate(cols)]
+        contains = F.lit(False)
+        for c in cols:
+            contains = contains | F.coalesce(F.col(c).ilike(pattern), F.lit(False))
+        per_word.append(F.struct(F.lit(w).alias("word"), F.array(*sims).alias("sims"), contains.alias("contains")))
+    scored = grams.select(*base, F.explode_outer(F.array(*per_word)).alias("_m"))
+    near = F.coalesce(F.exists(F.col("_m.sims"), lambda x: x >= F.lit(threshold)), F.lit(False))
+    return (scored.where(near | F.col("_m.contains"))
+                  .select(*base, F.col("_m.word").alias("word"), F.array_max("_m.sims").cast("double").alias("score")))
+
+
 def fuzzy_scores(df: DataFrame, cols: Sequence[str], word: str, threshold: float) -> DataFrame:
     """Rows where some column has trigram similarity >= threshold with ``word`` or
     contains it case-insensitively ('%' and '_' act as wildcards); adds ``score``,
     the greatest similarity over ``cols``."""
-    word_grams = tx.trigrams(F.lit(word))
-    pattern = tx.like_pattern(word)
-    sims = [tx.trigram_similarity(F.col(c), word_grams) for c in cols]
-    scored = df.select("*", *[s.alias(f"_sim{i}") for i, s in enumerate(sims)])
-    hit = F.lit(False)
-    for i, c in enumerate(cols):
-        hit = hit | (F.col(f"_sim{i}") >= F.lit(threshold)) | F.coalesce(F.col(c).ilike(pattern), F.lit(False))
-    score = F.greatest(*[F.col(f"_sim{i}") for i in range(len(cols))]) if len(cols) > 1 else F.col("_sim0")
-    return (scored.where(hit).withColumn("score", score.cast("double"))
-                  .drop(*[f"_sim{i}" for i in range(len(cols))]))
+    return fuzzy_matches(df, cols, [word], threshold).drop("word")
 
 
 def closed_last() -> Column:

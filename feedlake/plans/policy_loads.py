@@ -12,7 +12,9 @@ from feedlake.operators import merge as mg
 from feedlake.operators import policy_landing as pl
 from feedlake.operators import policy_links as lk
 from feedlake.operators import policy_normalize as pn
+from feedlake.plans.snapshots import RunFolder
 from feedlake.sources import feed_pages
+from feedlake.sources.redact import redact_params
 from feedlake.tables import Tables
 
 RUN_TS = dt.datetime(2024, 3, 26, 0, 0, tzinfo=dt.timezone.utc)
@@ -153,9 +155,8 @@ def sync_policy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.sync_bridge(t.policy_link, wanted, batch, "policy_id", ["policy_id", "facet", "value_id"])
 
 
-def redact_page_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def redacted_page_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both raw page logs with the feed API key masked in the stored request parameters."""
-    from feedlake.sources.redact import redact_params
     t = Tables(spark, tables_dir)
     pol = t.policy_pages.select(F.lit("policy").alias("source"), "ingested_at", "page_no", "http_status",
                                 redact_params(F.col("query_params")).alias("query_params"))
@@ -163,3 +164,40 @@ def redact_page_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   F.col("now_page_no").alias("page_no"), "http_status",
                                   redact_params(F.col("query_params")).alias("query_params"))
     return pol.unionByName(prod)
+
+
+def redact_page_keys(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Write the redacted page logs as a new snapshot and return it."""
+    run = RunFolder(spark, state_root, "redacted-pages")
+    return run.write("page_log", redacted_page_logs(spark, tables_dir), partition_by=("source",)) \
+              .select("source", "ingested_at", "page_no", "http_status", "query_params")
+
+
+def pending_policy_pages(spark: SparkSession, tables_dir: str,
+                         landed_before: dt.datetime = dt.datetime(2024, 3, 18, tzinfo=dt.timezone.utc),
+                         run_ts=RUN_TS, lookback_hours: int = 0) -> DataFrame:
+    """Raw pages a run still has to land, given the landing built from the pages that
+    arrived before ``landed_before``: pages within the lookback (0 = the whole log) whose
+    ingest_id is on no landing row.  Pages that landed nothing (bad pages, pages of
+    known content) stay pending, as the landing cannot tell them from unseen ones."""
+    pages = Tables(spark, tables_dir).policy_pages
+    landing = pl.landing_from_pages(pages.where(F.col("ingested_at") < F.lit(landed_before)))
+    pending = pl.pending_pages(pages, landing, run_ts, lookback_hours)
+    return pending.select("ingest_id", "ingested_at", "page_no", "http_status").dropDuplicates(["ingest_id"])
+
+
+def policy_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facet, bridge pairs inserted, deleted and kept when the changed policies are synced."""
+    t = Tables(spark, tables_dir)
+    changed = changed_policies(spark, tables_dir)
+    batch = changed.select("policy_id")
+    wanted = lk.resolved_pairs(_resolved(spark, tables_dir, latest=changed))
+    cols = ["policy_id", "facet", "value_id"]
+    synced = mg.sync_bridge(t.policy_link, wanted, batch, "policy_id", cols)
+    kept_inserted = synced.groupBy("facet").agg(F.count_if(F.col("action") == "inserted").alias("inserted"),
+                                                F.count_if(F.col("action") == "kept").alias("kept"))
+    deleted = mg.dropped_pairs(t.policy_link, wanted, batch, "policy_id", cols).groupBy("facet").agg(
+        F.count(F.lit(1)).alias("deleted"))
+    out = kept_inserted.join(deleted, "facet", "full_outer")
+    return out.select("facet", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                 for c in ("inserted", "deleted", "kept")])

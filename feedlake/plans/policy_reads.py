@@ -131,9 +131,8 @@ def policy_fuzzy_search(spark: SparkSession, tables_dir: str,
     """(word, id, score, rank) of policies matching each word by trigram similarity or substring."""
     core = Tables(spark, tables_dir).policy_core.select("id", "status", "title", "summary_raw", "description_raw")
     cols = ("title", "summary_raw", "description_raw")
-    parts = [pr.fuzzy_scores(core, cols, w, threshold).select(F.lit(w).alias("word"), "id", "status", "score")
-             for w in words]
-    ranked = positions(_union(parts), pr.relevance_order(), groups=("word",), name="rank")
+    hits = pr.fuzzy_matches(core, cols, words, threshold).select("word", "id", "status", "score")
+    ranked = positions(hits, pr.relevance_order(), groups=("word",), name="rank")
     return ranked.select("word", "id", "score", F.col("rank").cast("int").alias("rank"))
 
 

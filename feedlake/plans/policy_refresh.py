@@ -44,9 +44,9 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
     core_next = mg.upsert(t.policy_core, pn.normalize_policies(changed), ["id"], run_ts)
     core_next = pr.with_status(core_next, as_of)
     core = run.write("policy_core", core_next.drop("action"))
-    elig = run.write("policy_eligibility",
-                     mg.upsert(t.policy_eligibility, pn.project_eligibility(changed), ["policy_id"], run_ts,
-                               preserve=(), updated="").drop("action"))
+    elig_next = mg.upsert(t.policy_eligibility, pn.project_eligibility(changed), ["policy_id"], run_ts,
+                          preserve=(), updated="")
+    run.write("policy_eligibility", elig_next.drop("action"))
     lookup = lk.token_lookup(t.district, t.category, t.policy_code)
     resolved = lk.resolve_tokens(pn.split_lists(changed), lookup)
     wanted = lk.resolved_pairs(resolved)
@@ -66,6 +66,10 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
         deleted.groupBy(F.lit("policy_link").alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
                .withColumn("action", F.lit("deleted")),
         core.groupBy(F.lit("status").alias("stage"), F.col("status").alias("action")).agg(F.count(F.lit(1)).alias("rows")),
+        # The merges are recounted from their written inputs: the changed records and
+        # the stored tables, a join each.
+        core_next.groupBy(F.lit("policy_core").alias("stage"), "action").agg(F.count(F.lit(1)).alias("rows")),
+        elig_next.groupBy(F.lit("policy_eligibility").alias("stage"), "action").agg(F.count(F.lit(1)).alias("rows")),
     ]
     out = counts[0].select("stage", "action", "rows")
     for c in counts[1:]:
@@ -77,3 +81,11 @@ def refresh_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole policy load; returns (table, path, rows) of the written snapshot."""
     run, _ = load_policies(spark, tables_dir)
     return run.summary()
+
+
+def policy_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit counts of one policy load (stage, action, rows): landed hashes, active and
+    inactive keys, new and changed records, core and eligibility rows inserted, updated
+    and kept, bridge pairs inserted, kept and deleted, and policies per status."""
+    _, counts = load_policies(spark, tables_dir)
+    return counts

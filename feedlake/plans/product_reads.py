@@ -122,7 +122,7 @@ def product_fuzzy_search(spark: SparkSession, tables_dir: str, words: Sequence[s
     """(word, id, score) of product versions matching each word by similarity or substring."""
     p = Tables(spark, tables_dir).product.select("id", "fin_prdt_nm", "join_member", "etc_note")
     cols = ("fin_prdt_nm", "join_member", "etc_note")
-    return _union([pr.fuzzy_scores(p, cols, w, threshold).select(F.lit(w).alias("word"), "id", "score") for w in words])
+    return pr.fuzzy_matches(p, cols, words, threshold).select("word", "id", "score")
 
 
 def rank_products_by_rate(spark: SparkSession, tables_dir: str, page_size: int = 10) -> DataFrame:

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.sources.redact import redact_params
+
 Transport = Callable[[str, dict], tuple[int, str]]
 
 PAGE_SCHEMA = ("feed string, kind string, product_type string, page_no int, page_size int, base_url string, "
@@ -173,20 +175,22 @@ def fetch_pages(spark: SparkSession, feeds: list[Feed], transport: Transport, st
 
 
 def as_policy_log(pages: DataFrame, run_id: str) -> DataFrame:
-    """Fetched policy pages in the raw page-log layout, with an ``ingest_id`` per page."""
+    """Fetched policy pages in the raw page-log layout, with an ``ingest_id`` per page.
+    The stored request parameters have their API key masked."""
     return pages.where(F.col("kind") == "policy").select(
         F.concat_ws("-", F.lit(run_id), F.col("feed"), F.col("page_no").cast("string")).alias("ingest_id"),
-        "ingested_at", "page_no", "page_size", "base_url", "query_params", "http_status", "payload")
+        "ingested_at", "page_no", "page_size", "base_url", redact_params(F.col("query_params")).alias("query_params"),
+        "http_status", "payload")
 
 
 def as_product_log(pages: DataFrame) -> DataFrame:
-    """Fetched product pages in the raw page-log layout."""
+    """Fetched product pages in the raw page-log layout, API key masked."""
     def num(path: str):
         return F.get_json_object("payload", path).try_cast("int")
     return pages.where(F.col("kind") == "product").select(
         "ingested_at", "product_type", F.col("page_no").alias("now_page_no"),
         F.when(num("$.result.max_page_no") != 0, num("$.result.max_page_no")).alias("max_page_no"),
-        "base_url", "query_params", "http_status", "payload")
+        "base_url", redact_params(F.col("query_params")).alias("query_params"), "http_status", "payload")
 
 
 def append_log(df: DataFrame, path: str) -> None:
