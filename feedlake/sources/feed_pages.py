@@ -110,20 +110,35 @@ def rejected_policy_records(pages: DataFrame) -> DataFrame:
     return bad_pages.unionByName(keyless).distinct()
 
 
+def _whole_number_text(text: Column) -> Column:
+    """A JSON value's text (as ``get_json_object`` returns it) as bigint when it is a
+    whole number or digit text with surrounding spaces; else NULL."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+
+
 def policy_page_metadata(pages: DataFrame) -> DataFrame:
-    """Per page row: reported total count, page size and total pages (0 when unknown)."""
-    v = js.parse_object(F.col("payload"))
-    df = pages.select("ingest_id", "page_no", v.alias("_v"))
-    result_obj = is_object(F.variant_get(F.col("_v"), "$.result", "variant"))
-    r = F.when(result_obj, F.variant_get(F.col("_v"), "$.result", "variant")).otherwise(F.col("_v"))
-    df = df.withColumn("_r", r)
-    total = _whole_number(F.col("_r"), "$.paging.totCount")
-    size = _whole_number(F.col("_r"), "$.paging.pageSize")
-    tot_page = _whole_number(F.col("_r"), "$.paging.totPage")
-    computed = F.when((total > 0) & (size > 0), F.ceil(total / size).cast("bigint"))
-    pages_ = F.coalesce(tot_page, computed, F.lit(0).cast("bigint"))
-    return df.select("ingest_id", "page_no", total.alias("total_count"), size.alias("page_size_reported"),
-                     pages_.alias("total_pages"))
+    """Per page row: reported total count, page size and total pages (0 when unknown).
+
+    The envelope is read as plain JSON: a repeated key inside a record (which keeps the
+    page from landing) does not hide the paging numbers.  A payload that is not a
+    complete JSON object gives NULLs and 0.
+    """
+    payload = F.col("payload")
+    is_obj = F.json_object_keys(payload).isNotNull()
+    has_result = F.ltrim(F.get_json_object(payload, "$.result")).startswith("{")
+
+    def paging(field: str) -> Column:
+        nested = F.get_json_object(payload, f"$.result.paging.{field}")
+        top = F.get_json_object(payload, f"$.paging.{field}")
+        return F.when(is_obj, _whole_number_text(F.when(has_result, nested).otherwise(top)))
+
+    df = pages.select("ingest_id", "page_no", paging("totCount").alias("total_count"),
+                      paging("pageSize").alias("page_size_reported"), paging("totPage").alias("_tot_page"))
+    computed = F.when((F.col("total_count") > 0) & (F.col("page_size_reported") > 0),
+                      F.ceil(F.col("total_count") / F.col("page_size_reported")).cast("bigint"))
+    return df.select("ingest_id", "page_no", "total_count", "page_size_reported",
+                     F.coalesce(F.col("_tot_page"), computed, F.lit(0).cast("bigint")).alias("total_pages"))
 
 
 def product_page_items(pages: DataFrame, list_name: str) -> DataFrame:
