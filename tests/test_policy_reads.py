@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlake.plans import policy_reads, reference_sql
+from feedlake.plans import policy_reads, result_sql
 from tests.oracle import assert_same
 
 JOBS = [
@@ -15,12 +15,12 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     df = getattr(policy_reads, name)(spark, sf001)
-    assert_same(df, sf001, reference_sql.load(name))
+    assert_same(df, sf001, result_sql.load(name))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
     df = getattr(policy_reads, name)(spark, odd_dir)
-    assert_same(df, odd_dir, reference_sql.load(name))
+    assert_same(df, odd_dir, result_sql.load(name))
