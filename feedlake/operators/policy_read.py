@@ -200,13 +200,49 @@ def sorted_names(link: DataFrame, names: DataFrame) -> DataFrame:
                  .drop("_regions")
 
 
-def eligibility_labels(eligibility: DataFrame, link: DataFrame, names: DataFrame) -> DataFrame:
-    """Display texts for age, income, the four restricted facets and the two notes."""
-    facets = ("education", "major", "job_status", "specialization")
-    linked = named_links(link.where(F.col("facet").isin(*facets)), names)
-    lists = linked.groupBy("policy_id").agg(
-        *[F.sort_array(F.collect_list(F.when(F.col("facet") == f, F.col("name")))).alias(f"_{f}") for f in facets])
-    e = eligibility.join(lists, "policy_id", "left")
+ELIGIBILITY_FACETS = ("education", "major", "job_status", "specialization")
+
+
+def _sorted_names_of(facet: str, col: str = "name") -> Column:
+    return F.sort_array(F.collect_list(F.when(F.col("facet") == facet, F.col(col))))
+
+
+def detail_lists(link: DataFrame, names: DataFrame) -> DataFrame:
+    """Everything a detail document needs from the links, in one pass over them: per
+    policy_id its sorted keyword names, region full names as text, the sorted names of
+    the four eligibility facets (``_education`` ...) and its lowest linked category id.
+
+    One aggregation replaces one shuffle of the link table per section."""
+    linked = link.join(small(names), ["facet", "value_id"], "left")
+    agg = linked.groupBy("policy_id").agg(
+        _sorted_names_of("keyword").alias("keywords"),
+        _sorted_names_of("region", "full_name").alias("_regions"),
+        *[_sorted_names_of(f).alias(f"_{f}") for f in ELIGIBILITY_FACETS],
+        F.min(F.when(F.col("facet") == "category", F.col("value_id"))).alias("first_category_id"))
+    return (agg.withColumn("regions", F.when(F.size("_regions") > 0, F.array_join("_regions", ", ")))
+               .drop("_regions"))
+
+
+def with_category_path(df: DataFrame, id_col: str, names: DataFrame) -> DataFrame:
+    """Adds ``category_large`` (parent name) and ``category_full`` ('parent - child',
+    whichever exists, NULL if neither) of the category ``id_col``."""
+    cats = names.where(F.col("facet") == "category").select(
+        F.col("value_id").alias(id_col), F.col("name").alias("_child"), F.col("parent_name").alias("category_large"))
+    path = F.when(F.col("_child").isNull() & F.col("category_large").isNull(), F.lit(None).cast("string")) \
+            .otherwise(F.concat_ws(" - ", F.col("category_large"), F.col("_child")))
+    return df.join(small(cats), id_col, "left").withColumn("category_full", path).drop("_child")
+
+
+def eligibility_labels(eligibility: DataFrame, link: DataFrame, names: DataFrame,
+                       lists: DataFrame | None = None) -> DataFrame:
+    """Display texts for age, income, the four restricted facets and the two notes.
+
+    ``lists`` may carry the facet name arrays already (``detail_lists``)."""
+    facets = ELIGIBILITY_FACETS
+    if lists is None:
+        linked = named_links(link.where(F.col("facet").isin(*facets)), names)
+        lists = linked.groupBy("policy_id").agg(*[_sorted_names_of(f).alias(f"_{f}") for f in facets])
+    e = eligibility.join(lists.select("policy_id", *[f"_{f}" for f in facets]), "policy_id", "left")
     amin, amax = F.col("age_min"), F.col("age_max")
     age = (F.when((amin > 0) & (amax > 0), F.concat(amin.cast("string"), F.lit("세 ~ "), amax.cast("string"), F.lit("세")))
             .when(amin > 0, F.concat(amin.cast("string"), F.lit("세 이상")))
