@@ -58,6 +58,23 @@ def channel_tokens(join_way: Column) -> Column:
     return tx.comma_tokens(join_way, strip=True)
 
 
+def channel_rows(products: DataFrame, stamp: Column | None = None) -> DataFrame:
+    """One row per channel token of each product version: (product_id, position, join_way,
+    created_at, updated_at); ``stamp`` defaults to the version's own creation time."""
+    when = stamp if stamp is not None else F.col("created_at")
+    return products.select(F.col("id").alias("product_id"), when.alias("_stamp"),
+                           F.posexplode(channel_tokens(F.col("join_way"))).alias("position", "join_way")).select(
+        "product_id", F.col("position").cast("int").alias("position"), "join_way",
+        F.col("_stamp").alias("created_at"), F.col("_stamp").alias("updated_at"))
+
+
+def replace_join_ways(join_ways: DataFrame, new_versions: DataFrame, run_ts) -> DataFrame:
+    """The channel table with the rows of ``new_versions`` replaced by their tokens."""
+    fresh = channel_rows(new_versions, F.lit(run_ts).cast("timestamp"))
+    kept = join_ways.join(new_versions.select(F.col("id").alias("product_id")), "product_id", "left_anti")
+    return kept.select(*fresh.columns).unionByName(fresh)
+
+
 def channel_set(products: DataFrame) -> DataFrame:
     """Per product version, its distinct channels sorted by code point."""
     return products.select(F.col("id").alias("product_id"),

@@ -29,12 +29,15 @@ def classify_product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_root: str | None = None,
-                  which: str = "all", skip_classify: bool = False) -> tuple[RunFolder, DataFrame]:
+                  which: str = "all", skip_classify: bool = False,
+                  join_ways: DataFrame | None = None) -> tuple[RunFolder, DataFrame]:
     """Whole product load: page log -> landings -> product and option history ->
     fingerprints -> sign-up channels -> flags for new versions.
 
     Every next table is written to a new run folder and read back before it is
-    used.  Returns the run folder and the audit counts (stage, action, rows).
+    used.  ``join_ways`` is the stored channel table; without one, the channel rows of
+    the versions already stored are derived from their ``join_way`` lists.  Returns
+    the run folder and the audit counts (stage, action, rows).
     """
     t = Tables(spark, tables_dir)
     run = RunFolder(spark, state_root, "products")
@@ -55,11 +58,8 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     final = product.drop("action").join(cur, "id", "left")
     run.write("product", final)
     new_versions = product.where(F.col("action") == "inserted")
-    ways = new_versions.select(F.col("id").alias("product_id"),
-                               F.explode(pd_.channel_tokens(F.col("join_way"))).alias("join_way"),
-                               F.lit(run_ts).cast("timestamp").alias("created_at"),
-                               F.lit(run_ts).cast("timestamp").alias("updated_at"))
-    run.write("product_join_way", ways)
+    stored_ways = join_ways if join_ways is not None else pd_.channel_rows(product.where(F.col("action") != "inserted"))
+    run.write("product_join_way", pd_.replace_join_ways(stored_ways, new_versions, run_ts))
     counts = [product.groupBy(F.lit("product").alias("stage"), "action").count(),
               option.groupBy(F.lit("product_option").alias("stage"), "action").count()]
     if not skip_classify:

@@ -68,9 +68,7 @@ def option_set_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_join_ways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign-up channel rows of every product version, split from its comma list."""
     p = Tables(spark, tables_dir).product
-    return p.select(F.col("id").alias("product_id"), F.posexplode(pd_.channel_tokens(F.col("join_way")))
-                    .alias("position", "join_way")).select(
-        "product_id", F.col("position").cast("int").alias("position"), "join_way")
+    return pd_.channel_rows(p).select("product_id", "position", "join_way")
 
 
 def filter_products_bank(spark: SparkSession, tables_dir: str, lists: Sequence[str] | None = None) -> DataFrame:

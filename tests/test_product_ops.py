@@ -1,5 +1,6 @@
 """Product operators on small hand-built rows, and trigram similarity values."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -58,3 +59,13 @@ def test_trigram_similarity(spark, text, word, expected):
 def test_type_aliases():
     assert [pd_.product_type_of(v) for v in ("1", " 예금 ", "Deposits", "2", "적금", "saving", "all", "x")] == \
         ["DEPOSIT", "DEPOSIT", "DEPOSIT", "SAVING", "SAVING", "SAVING", None, None]
+
+
+def test_replace_join_ways_keeps_other_versions(spark):
+    run = dt.datetime(2024, 3, 26)
+    stored = spark.createDataFrame(
+        [(1, 0, "영업점", run, run), (2, 0, "인터넷", run, run), (2, 1, "스마트폰", run, run)],
+        "product_id bigint, position int, join_way string, created_at timestamp, updated_at timestamp")
+    new = spark.createDataFrame([(2, " 영업점 ,, 영업점,모집인 "), (3, None)], "id bigint, join_way string")
+    got = sorted((r.product_id, r.position, r.join_way) for r in pd_.replace_join_ways(stored, new, run).collect())
+    assert got == [(1, 0, "영업점"), (2, 0, "영업점"), (2, 1, "영업점"), (2, 2, "모집인")]
