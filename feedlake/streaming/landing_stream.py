@@ -21,6 +21,7 @@ from feedlake.operators import landing as ld
 from feedlake.operators import policy_landing as pol
 from feedlake.operators import product_landing as prl
 from feedlake.sources import feed_pages
+from feedlake.tables import table_path
 
 
 def _read_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
@@ -55,10 +56,19 @@ def landed(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[
 
 
 def page_stream(spark: SparkSession, tables_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw page log of ``table`` read as a Parquet file stream."""
-    schema = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet")).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-                 .option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir))
+    """The raw page log of ``table`` read as a Parquet file stream.
+
+    A table stored as a folder (the usual layout, possibly partitioned by ingest date) is
+    streamed as it is, new files being new pages.  A table stored as one file is streamed
+    from its parent folder with a file-name filter, since a file stream needs a folder.
+    """
+    path = table_path(tables_dir, table)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_trigger)
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{table}.parquet"):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:

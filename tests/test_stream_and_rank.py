@@ -26,6 +26,15 @@ def test_policy_stream_equals_batch_and_restarts_cleanly(spark, sf001, scratch_d
     assert _rows(again) == _rows(batch)
 
 
+def test_stream_over_a_folder_table_in_several_micro_batches(spark, sf001, scratch_dir):
+    pages = spark.read.parquet(os.path.join(sf001, "policy_pages.parquet"))
+    tables = os.path.join(scratch_dir, "tables")
+    # Newest pages in the first files, so later micro-batches bring earlier arrivals.
+    pages.repartitionByRange(4, F.col("ingested_at").desc()).write.parquet(os.path.join(tables, "policy_pages.parquet"))
+    got = ls.land_policy_stream(spark, tables, os.path.join(scratch_dir, "out"))
+    assert _rows(got) == _rows(pl.landing_from_pages(pages))
+
+
 def test_out_of_order_arrivals_keep_the_earliest(spark, sf001, scratch_dir):
     pages = spark.read.parquet(os.path.join(sf001, "policy_pages.parquet"))
     from feedlake.sources import feed_pages
