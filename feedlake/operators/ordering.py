@@ -17,8 +17,14 @@ def positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()
     position is the count of its group's rows in earlier partitions plus its place
     in its own partition.  Only one row per (partition, group) reaches the small
     offset table, so no task ever holds a whole group.
+
+    The offset table and the rows must see the same range boundaries, which are sampled
+    once per exchange: Spark's exchange reuse (on by default) makes both read one
+    exchange, so the numbering also holds when lost tasks are recomputed.
     """
     spark = df.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise ValueError("positions() needs spark.sql.exchange.reuse=true")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in groups]
     keys = group_cols + list(order)
