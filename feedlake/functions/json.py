@@ -41,23 +41,37 @@ def _lowercase_hex_escapes(s: Column) -> Column:
     return F.when(F.instr(s, "\\u00") > 0, out).otherwise(s)
 
 
-def canonical_json(obj: Column, drop_keys: Sequence[str] = ()) -> Column:
-    """Compact JSON of a ``map<string, variant>`` object with keys sorted at every level,
-    non-ASCII unescaped, optionally without some top-level keys.  NULL for NULL.
+def canonical_pairs(obj: Column) -> Column:
+    """The entries of a ``map<string, variant>`` object as (k, t) structs sorted by key,
+    ``t`` being the entry's compact ``"key":value`` text.
 
     The map is walked once through ``map_entries`` (a per-key lookup would evaluate
-    the map again for every key); each entry becomes (key, "key":value text) and the
-    pairs are sorted by key.
+    the map again for every key).  Build the pairs once and join them into as many
+    texts as needed (``join_pairs``).
     """
-    pairs = F.transform(F.map_entries(obj), lambda e: F.struct(
+    return F.array_sort(F.transform(F.map_entries(obj), lambda e: F.struct(
         e["key"].alias("k"),
-        F.concat(F.to_json(e["key"].cast("variant")), F.lit(":"), _value_text(e["value"])).alias("t")))
+        F.concat(F.to_json(e["key"].cast("variant")), F.lit(":"), _value_text(e["value"])).alias("t"))))
+
+
+def join_pairs(pairs: Column, drop_keys: Sequence[str] = ()) -> Column:
+    """Compact JSON object text of sorted ``canonical_pairs``, optionally without some keys."""
     if drop_keys:
         drop = F.array(*[F.lit(k) for k in drop_keys])
         pairs = F.filter(pairs, lambda p: ~F.array_contains(drop, p["k"]))
-    parts = F.transform(F.array_sort(pairs), lambda p: p["t"])
-    body = F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
-    return F.when(obj.isNull(), F.lit(None).cast("string")).otherwise(_lowercase_hex_escapes(body))
+    body = F.concat(F.lit("{"), F.array_join(F.transform(pairs, lambda p: p["t"]), ","), F.lit("}"))
+    return F.when(pairs.isNull(), F.lit(None).cast("string")).otherwise(body)
+
+
+def finish_text(text: Column) -> Column:
+    """Canonical spelling of escapes in joined JSON text (lower-case hex)."""
+    return _lowercase_hex_escapes(text)
+
+
+def canonical_json(obj: Column, drop_keys: Sequence[str] = ()) -> Column:
+    """Compact JSON of a ``map<string, variant>`` object with keys sorted at every level,
+    non-ASCII unescaped, optionally without some top-level keys.  NULL for NULL."""
+    return finish_text(join_pairs(canonical_pairs(obj), drop_keys))
 
 
 def content_hash(obj: Column, drop_keys: Sequence[str] = ()) -> Column:

@@ -24,10 +24,12 @@ OPTION_KEY = ("product_id", "opt_term", "opt_rate_type", "opt_rsrv_type")
 def _records(pages: DataFrame, list_name: str) -> DataFrame:
     items = feed_pages.product_page_items(pages, list_name)
     rec = F.col("record")
-    return items.select("product_type", "ext_source", "fin_prdt_cd",
-                        js.content_hash(rec).alias("content_hash"), js.canonical_json(rec).alias("payload"),
-                        F.col("ingested_at").alias("run_ts"), js.field_text(rec, "dcls_month").alias("dcls_month"),
-                        "page_no", "position", "record")
+    # Product hashes cover the whole record, so the hash is taken of the stored text itself.
+    texts = items.select("product_type", "ext_source", "fin_prdt_cd", js.canonical_json(rec).alias("payload"),
+                         F.col("ingested_at").alias("run_ts"), js.field_text(rec, "dcls_month").alias("dcls_month"),
+                         "page_no", "position", "record")
+    return texts.select("product_type", "ext_source", "fin_prdt_cd", F.sha2(F.col("payload"), 256).alias("content_hash"),
+                        "payload", "run_ts", "dcls_month", "page_no", "position", "record")
 
 
 def _arrival():

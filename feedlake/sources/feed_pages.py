@@ -88,11 +88,17 @@ def policy_records(pages: DataFrame) -> DataFrame:
     ``policy_id``, content ``record_hash`` and canonical ``raw_json``."""
     items = policy_page_items(pages).where(F.col("record").isNotNull())
     pid = js.field_text(F.col("record"), "plcyNo")
-    return (items.withColumn("policy_id", pid).where(F.col("policy_id").isNotNull())
-                 .select("policy_id",
-                         js.content_hash(F.col("record"), js.POLICY_VOLATILE_KEYS).alias("record_hash"),
-                         js.canonical_json(F.col("record")).alias("raw_json"),
-                         "raw_ingest_id", "page_no", "ingested_at", "position"))
+    keyed = items.withColumn("policy_id", pid).where(F.col("policy_id").isNotNull())
+    # The sorted entries are built once; the stored text and the hashed text (without the
+    # volatile keys) are both joined from them.
+    texts = keyed.select("policy_id", "raw_ingest_id", "page_no", "ingested_at", "position",
+                         js.canonical_pairs(F.col("record")).alias("_pairs")).select(
+        "policy_id", "raw_ingest_id", "page_no", "ingested_at", "position",
+        js.join_pairs(F.col("_pairs"), js.POLICY_VOLATILE_KEYS).alias("_hashed"),
+        js.join_pairs(F.col("_pairs")).alias("_raw"))
+    return texts.select("policy_id", F.sha2(js.finish_text(F.col("_hashed")), 256).alias("record_hash"),
+                        js.finish_text(F.col("_raw")).alias("raw_json"),
+                        "raw_ingest_id", "page_no", "ingested_at", "position")
 
 
 def rejected_policy_records(pages: DataFrame) -> DataFrame:
