@@ -94,3 +94,27 @@ def changed_policies(latest: DataFrame, core: DataFrame) -> DataFrame:
     kind = (F.when(F.col("_in_core").isNull(), F.lit("new"))
              .when(F.col("_core_hash").isNotNull() & (F.col("_core_hash") != F.col("record_hash")), F.lit("changed")))
     return j.withColumn("change_kind", kind).where(F.col("change_kind").isNotNull()).drop("_in_core", "_core_hash")
+
+
+def run_counts(pages: DataFrame) -> DataFrame:
+    """Per feed run (UTC date of arrival): page rows, good pages (status 200 and a
+    well-formed JSON object, with or without records), keyed records and distinct
+    policies on them, and the landing rows that arrived that day."""
+    run = F.to_date(F.col("ingested_at"))
+    page_counts = pages.groupBy(run.alias("run_date")).agg(F.count(F.lit(1)).alias("pages"))
+    # Rows sharing an ingest_id are copies of one fetched page, so one of each is enough
+    # for every count below, the landing included.
+    distinct_pages = pages.dropDuplicates(["ingest_id"])
+    view = feed_pages.policy_page_view(distinct_pages)
+    well_formed = F.col("page_problem").isNull() | (F.col("page_problem") == "no_list")
+    good = view.groupBy(run.alias("run_date")).agg(
+        F.count_distinct(F.when(well_formed, F.col("ingest_id"))).alias("good_pages"))
+    records = feed_pages.policy_records(distinct_pages)
+    recs = records.groupBy(run.alias("run_date")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("policy_id").alias("policies"))
+    landed = first_arrival_landing(records).groupBy(run.alias("run_date")).agg(
+        F.count(F.lit(1)).alias("new_hashes"))
+    out = page_counts.join(good, "run_date", "left").join(recs, "run_date", "left").join(landed, "run_date", "left")
+    return out.select("run_date", "pages",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("good_pages", "records", "policies", "new_hashes")])

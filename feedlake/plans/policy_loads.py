@@ -57,24 +57,7 @@ def changed_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed run (UTC date): pages, good pages, records, policies and new landed hashes."""
-    pages = Tables(spark, tables_dir).policy_pages
-    run = F.to_date(F.col("ingested_at"))
-    page_counts = pages.groupBy(run.alias("run_date")).agg(F.count(F.lit(1)).alias("pages"))
-    # Rows sharing an ingest_id are copies of one fetched page, so one of each is enough
-    # for every count below, the landing included.
-    distinct_pages = pages.dropDuplicates(["ingest_id"])
-    view = feed_pages.policy_page_view(distinct_pages)
-    good = view.groupBy(run.alias("run_date")).agg(
-        F.count_distinct(F.when(F.col("page_problem").isNull(), F.col("ingest_id"))).alias("good_pages"))
-    records = feed_pages.policy_records(distinct_pages)
-    recs = records.groupBy(run.alias("run_date")).agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("policy_id").alias("policies"))
-    landed = pl.first_arrival_landing(records).groupBy(run.alias("run_date")).agg(
-        F.count(F.lit(1)).alias("new_hashes"))
-    out = page_counts.join(good, "run_date", "left").join(recs, "run_date", "left").join(landed, "run_date", "left")
-    return out.select("run_date", "pages",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ("good_pages", "records", "policies", "new_hashes")])
+    return pl.run_counts(Tables(spark, tables_dir).policy_pages)
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:

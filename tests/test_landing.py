@@ -128,3 +128,13 @@ def test_expiry_boundary(spark):
         "policy_id string, record_hash string, raw_json string, raw_ingest_id string, page_no int, ingested_at timestamp")
     cur = {r.policy_id: r.is_active for r in pl.refresh_current(landing, run, lookback_hours=24).collect()}
     assert cur == {"a": True, "b": False}
+
+
+def test_run_counts_count_well_formed_pages_without_records(spark):
+    rows = [("a", _ts(4, 1), 1, 200, json.dumps({"result": {"youthPolicyList": [{"plcyNo": "1"}, {"plcyNo": "2"}]}})),
+            ("b", _ts(4, 1), 2, 200, json.dumps({"result": {"youthPolicyList": []}})),
+            ("c", _ts(4, 1), 3, 500, '{"error": "x"}'),
+            ("d", _ts(4, 1), 4, 200, '{"result": {"youthPolicyList": [{"plcyNo": "3"'),
+            ("b", _ts(4, 1), 2, 200, json.dumps({"result": {"youthPolicyList": []}}))]
+    got = [tuple(r) for r in pl.run_counts(_pages(spark, rows)).collect()]
+    assert got == [(dt.date(2024, 3, 4), 5, 2, 2, 2, 2)]
