@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import status as st
 from feedlake.operators import policy_read as pr
-from feedlake.operators.dimensions import facet_names, small
+from feedlake.operators.dimensions import facet_names
 from feedlake.operators.ordering import page_of, positions
 from feedlake.tables import Tables
 
