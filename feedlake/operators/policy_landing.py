@@ -106,7 +106,7 @@ def run_counts(pages: DataFrame) -> DataFrame:
     # for every count below, the landing included.
     distinct_pages = pages.dropDuplicates(["ingest_id"])
     view = feed_pages.policy_page_view(distinct_pages)
-    well_formed = F.col("page_problem").isNull() | (F.col("page_problem") == "no_list")
+    well_formed = F.col("_v").isNotNull() & (F.col("http_status") == 200)
     good = view.groupBy(run.alias("run_date")).agg(
         F.count_distinct(F.when(well_formed, F.col("ingest_id"))).alias("good_pages"))
     records = feed_pages.policy_records(distinct_pages)

@@ -42,8 +42,8 @@ def is_object(v: Column) -> Column:
 
 
 def policy_page_view(pages: DataFrame) -> DataFrame:
-    """Per page: parsed payload, its record list ``_items`` and a ``page_problem`` of
-    'http_status', 'bad_json', 'no_list' or NULL.
+    """Per page: parsed payload, its record list ``_items`` (NULL when there is none) and
+    a ``page_problem`` of 'http_status', 'bad_json', 'no_list' or NULL.
 
     ``_items`` is NULL on every page with a problem, so exploding it needs no filter
     before the explode.  Explode it with an outer generator and filter on the generated
@@ -59,12 +59,21 @@ def policy_page_view(pages: DataFrame) -> DataFrame:
         return F.when(F.col("_has_result"), F.try_variant_get(F.col("_v"), f"$.result.{name}", "array<variant>")) \
                 .otherwise(F.try_variant_get(F.col("_v"), f"$.{name}", "array<variant>"))
 
+    def nonempty(path: str) -> Column:
+        return F.coalesce(F.size(F.try_variant_get(F.col("_v"), path, "array<variant>")) > 0, F.lit(False))
+
+    # 'no_list' only when no candidate list anywhere (under result or at the root) has
+    # items; a page whose record root lacks them while the other level has some is not
+    # reported, though it lands nothing.
+    anywhere = (nonempty("$.result.youthPolicyList") | nonempty("$.result.items")
+                | nonempty("$.youthPolicyList") | nonempty("$.items"))
     df = df.select("ingest_id", "ingested_at", "page_no", "http_status", "_v",
-                   listed("youthPolicyList").alias("_list"), listed("items").alias("_alt"))
+                   listed("youthPolicyList").alias("_list"), listed("items").alias("_alt"), anywhere.alias("_any"))
     records = F.when(F.size(F.col("_list")) > 0, F.col("_list")).when(F.size(F.col("_alt")) > 0, F.col("_alt"))
-    problem = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
+    status_ok = F.col("http_status").isNotNull() & (F.col("http_status") == 200)
+    problem = (F.when(~status_ok, F.lit("http_status"))
                 .when(F.col("_v").isNull(), F.lit("bad_json"))
-                .when(records.isNull(), F.lit("no_list")))
+                .when(~F.col("_any"), F.lit("no_list")))
     df = df.select("ingest_id", "ingested_at", "page_no", "http_status", "_v", problem.alias("page_problem"),
                    records.alias("_records"))
     return df.select("ingest_id", "ingested_at", "page_no", "http_status", "_v", "page_problem",

@@ -53,6 +53,8 @@ def test_records_envelopes_items_and_rejects(spark):
         ("p4", _ts(1), 4, 200, '{"result": {"youthPolicyList": [{"plcyNo": "9", "plcyNo": "9"}]}}'),
         ("p5", _ts(1), 5, 200, '{"result": {"youthPolicyList": []}}'),
         ("p6", _ts(1), 6, 200, '{"result": {"youthPolicyList": [{"plcyNo": nul'),
+        # Records at the root while the result envelope has none: not landed, not a reject.
+        ("p7", _ts(1), 7, 200, json.dumps({"result": {"paging": {}}, "youthPolicyList": [{"plcyNo": "8"}]})),
     ]
     pages = _pages(spark, rows)
     recs = feed_pages.policy_records(pages).select("policy_id", "raw_ingest_id", "position").collect()
