@@ -22,17 +22,19 @@ BRIDGE_COLUMNS = ["policy_id", "facet", "value_id"]
 
 def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_OF, state_root: str | None = None,
                   landing: DataFrame | None = None, current: DataFrame | None = None, lookback_hours: int = 24,
-                  expiry_days: int = 14) -> tuple[RunFolder, DataFrame]:
+                  expiry_days: int = 14, pages: DataFrame | None = None) -> tuple[RunFolder, DataFrame]:
     """Raw pages -> landing -> current state -> changed records -> core, eligibility and
     the seven bridges -> status.
 
     Only changed policies are normalized; status is recomputed for every policy.  Each
     next table is written to a new run folder and read back; the run's tables are used
-    only after all of them are written.  Returns the folder and audit counts.
+    only after all of them are written.  ``landing`` and ``current`` are the previous
+    run's tables (none: start from scratch); ``pages`` defaults to the stored page log.
+    Returns the folder and audit counts.
     """
     t = Tables(spark, tables_dir)
     run = RunFolder(spark, state_root, "policies")
-    pages = t.policy_pages
+    pages = t.policy_pages if pages is None else pages
     if landing is not None:
         pages = pl.pending_pages(pages, landing, run_ts)
     new_rows = pl.landing_from_pages(pages, landing)
