@@ -28,29 +28,40 @@ def classify_product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pc.classify(t.product, t.product_flag, None, "types")
 
 
+FINGERPRINT_COLUMNS = ("options_count", "options_set_hash")
+
+
 def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_root: str | None = None,
                   which: str = "all", skip_classify: bool = False,
-                  join_ways: DataFrame | None = None) -> tuple[RunFolder, DataFrame]:
+                  join_ways: DataFrame | None = None, pages: DataFrame | None = None,
+                  state: dict[str, DataFrame] | None = None) -> tuple[RunFolder, DataFrame]:
     """Whole product load: page log -> landings -> product and option history ->
     fingerprints -> sign-up channels -> flags for new versions.
 
     Every next table is written to a new run folder and read back before it is
-    used.  ``join_ways`` is the stored channel table; without one, the channel rows of
-    the versions already stored are derived from their ``join_way`` lists.  Returns
-    the run folder and the audit counts (stage, action, rows).
+    used.  ``state`` holds the previous run's ``product``, ``product_option`` and
+    ``product_flag`` tables (default: the stored ones); ``pages`` defaults to the
+    stored page log.  ``join_ways`` is the stored channel table; without one, the
+    channel rows of the versions already stored are derived from their ``join_way``
+    lists.  Returns the run folder and the audit counts (stage, action, rows).
     """
     t = Tables(spark, tables_dir)
+    state = state or {}
+    stored_product = state.get("product", t.product)
+    stored_product = stored_product.drop(*[c for c in FINGERPRINT_COLUMNS if c in stored_product.columns])
+    stored_option = state.get("product_option", t.product_option)
+    stored_flag = state.get("product_flag", t.product_flag)
     run = RunFolder(spark, state_root, "products")
-    pages = t.product_pages
+    pages = t.product_pages if pages is None else pages
     if which in ("deposit", "saving"):
         pages = pages.where(F.col("product_type") == which.upper())
     base = run.write("base_landing", pl.base_landing(pages))
     options_landed = run.write("option_landing", pl.option_landing(pages))
     latest = pl.latest_versions(base)
-    product = run.write("product_history", pl.scd2_products(t.product, latest, run_ts))
+    product = run.write("product_history", pl.scd2_products(stored_product, latest, run_ts))
     matched = pl.match_options(options_landed, product)
     option = run.write("product_option_history",
-                       pl.scd2_options(t.product_option, pl.latest_options(matched), run_ts))
+                       pl.scd2_options(stored_option, pl.latest_options(matched), run_ts))
     fp = pd_.fingerprint_text(option.where(F.col("is_current"))).select("product_id", "options_count", "options_set_hash")
     cur = product.where(F.col("is_current")).select("id").join(fp.withColumnRenamed("product_id", "id"), "id", "left")
     cur = cur.select("id", F.coalesce(F.col("options_count"), F.lit(0)).cast("bigint").alias("options_count"),
@@ -64,14 +75,14 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
               option.groupBy(F.lit("product_option").alias("stage"), "action").count()]
     if not skip_classify:
         history = product.drop("action")
-        cond = pc.classify(new_versions, t.product_flag, history, "conditions")
-        types = pc.classify(new_versions, t.product_flag, history, "types")
+        cond = pc.classify(new_versions, stored_flag, history, "conditions")
+        types = pc.classify(new_versions, stored_flag, history, "types")
         stamp = F.lit(run_ts).cast("timestamp")
         fresh = (cond.withColumnRenamed("error", "condition_error")
                  .join(types.withColumnRenamed("error", "type_error"), "product_id")
                  .withColumn("created_at", stamp).withColumn("updated_at", stamp))
-        flags = t.product_flag.join(fresh.select("product_id"), "product_id", "left_anti") \
-                              .unionByName(fresh.select(*t.product_flag.columns))
+        flags = stored_flag.join(fresh.select("product_id"), "product_id", "left_anti") \
+                           .unionByName(fresh.select(*stored_flag.columns))
         written = run.write("product_flag", flags)
         new_flags = written.join(new_versions.select(F.col("id").alias("product_id")), "product_id", "left_semi")
         counts.append(new_flags.groupBy(
