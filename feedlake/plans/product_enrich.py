@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators import merge as mg
 from feedlake.operators import product_classify as pc
 from feedlake.operators import product_landing as pl
 from feedlake.operators import product_read as pd_
@@ -58,10 +59,10 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     base = run.write("base_landing", pl.base_landing(pages))
     options_landed = run.write("option_landing", pl.option_landing(pages))
     latest = pl.latest_versions(base)
-    product = run.write("product_history", pl.scd2_products(stored_product, latest, run_ts))
+    product = mg.check_unique_ids(run.write("product_history", pl.scd2_products(stored_product, latest, run_ts)))
     matched = pl.match_options(options_landed, product)
-    option = run.write("product_option_history",
-                       pl.scd2_options(stored_option, pl.latest_options(matched), run_ts))
+    option = mg.check_unique_ids(run.write("product_option_history",
+                                           pl.scd2_options(stored_option, pl.latest_options(matched), run_ts)))
     fp = pd_.fingerprint_text(option.where(F.col("is_current"))).select("product_id", "options_count", "options_set_hash")
     cur = product.where(F.col("is_current")).select("id").join(fp.withColumnRenamed("product_id", "id"), "id", "left")
     cur = cur.select("id", F.coalesce(F.col("options_count"), F.lit(0)).cast("bigint").alias("options_count"),
