@@ -42,7 +42,12 @@ def pending_pages(pages: DataFrame, landing: DataFrame, run_ts: dt.datetime, loo
     ingest_id appears on no landing row."""
     df = pages
     if lookback_hours:
-        df = df.where(F.col("ingested_at") >= F.lit(run_ts) - F.expr(f"INTERVAL {int(lookback_hours)} HOURS"))
+        cutoff = F.lit(run_ts) - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
+        df = df.where(F.col("ingested_at") >= cutoff)
+        if "ingest_date" in pages.columns:
+            # A log written by ``fetch.append_log`` is partitioned by ingest date: the same
+            # bound on the partition column lets the scan skip older folders.
+            df = df.where(F.col("ingest_date") >= F.to_date(cutoff))
     if only_unseen:
         seen = landing.select(F.col("raw_ingest_id").alias("ingest_id")).distinct()
         df = df.join(seen, "ingest_id", "left_anti")

@@ -140,3 +140,22 @@ def test_run_counts_count_well_formed_pages_without_records(spark):
             ("b", _ts(4, 1), 2, 200, json.dumps({"result": {"youthPolicyList": []}}))]
     got = [tuple(r) for r in pl.run_counts(_pages(spark, rows)).collect()]
     assert got == [(dt.date(2024, 3, 4), 5, 2, 2, 2, 2)]
+
+
+def test_lookback_prunes_a_date_partitioned_log(spark, sf001, scratch_dir):
+    import contextlib
+    import io
+
+    from feedlake.sources import fetch
+    pages = spark.read.parquet(os.path.join(sf001, "policy_pages.parquet"))
+    fetch.append_log(pages, os.path.join(scratch_dir, "log"))
+    log = spark.read.parquet(os.path.join(scratch_dir, "log"))
+    run = dt.datetime(2024, 3, 26, tzinfo=dt.timezone.utc)
+    landing = pl.landing_from_pages(pages.where(F.col("ingested_at") < F.lit(dt.datetime(2024, 3, 18))))
+    pending = pl.pending_pages(log, landing, run, lookback_hours=48)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        pending.explain("formatted")
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan.getvalue()
+    flat = pl.pending_pages(pages, landing, run, lookback_hours=48)
+    assert sorted(r.ingest_id for r in pending.collect()) == sorted(r.ingest_id for r in flat.collect())
