@@ -38,16 +38,26 @@ def _read_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
 
 def append_earlier(spark: SparkSession, candidates: DataFrame, path: str, keys: Sequence[str],
                    order: Sequence[str]) -> None:
-    """Append candidates whose key is new or that arrived before the stored arrival."""
-    fresh = ld.first_arrival(candidates, keys, [F.col(c) for c in order])
-    stored = _read_arrivals(spark, path)
-    if stored is not None:
-        best = ld.first_arrival(stored.select(*keys, *order), keys, [F.col(c) for c in order])
-        best = best.select(*keys, F.struct(*order).alias("_stored"))
-        fresh = (fresh.join(best, list(keys), "left")
-                      .where(F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored")))
-                      .drop("_stored"))
-    fresh.write.mode("append").parquet(path)
+    """Append candidates whose key is new or that arrived before the stored arrival.
+
+    Only stored arrivals of the batch's keys are aggregated: the stored table is
+    semi-joined to the batch's keys first (a broadcast when the batch is small), so a
+    micro-batch reads the history's key columns but never shuffles all of it.
+    """
+    fresh = ld.first_arrival(candidates, keys, [F.col(c) for c in order]).persist()
+    try:
+        stored = _read_arrivals(spark, path)
+        out = fresh
+        if stored is not None:
+            touched = stored.select(*keys, *order).join(fresh.select(*keys), list(keys), "left_semi")
+            best = ld.first_arrival(touched, keys, [F.col(c) for c in order])
+            best = best.select(*keys, F.struct(*order).alias("_stored"))
+            out = (fresh.join(best, list(keys), "left")
+                        .where(F.col("_stored").isNull() | (F.struct(*order) < F.col("_stored")))
+                        .drop("_stored"))
+        out.write.mode("append").parquet(path)
+    finally:
+        fresh.unpersist()
 
 
 def landed(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
