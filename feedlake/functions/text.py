@@ -84,8 +84,10 @@ def trigram_similarity(text: Column, word_grams: Column, text_grams: Column | No
     computed again for every use in this formula.
     """
     grams = trigrams(text) if text_grams is None else text_grams
+    # Both are sets, so the union's size follows from the intersection's without building
+    # the union (a long text's set is large); the small word set is the probed side.
     inter = F.size(F.array_intersect(grams, word_grams))
-    union = F.size(F.array_union(grams, word_grams))
+    union = F.size(grams) + F.size(word_grams) - inter
     return (F.when(text.isNull(), F.lit(None).cast("double"))
              .when((F.size(grams) == 0) | (F.size(word_grams) == 0), F.lit(0.0))
              .otherwise(inter / union))
