@@ -67,12 +67,10 @@ def trigrams(col: Column) -> Column:
     """Set of trigrams: lower-case, runs of letters and digits, each padded with two
     spaces before and one after, all 3-character pieces, duplicates removed."""
     words = F.regexp_extract_all(F.lower(col), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
+    padded = F.transform(words, lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
     grams = F.transform(
-        words,
-        lambda w: F.transform(
-            F.sequence(F.lit(1), F.length(w) + 1),
-            lambda i: F.substring(F.concat(F.lit("  "), w, F.lit(" ")), i, 3),
-        ),
+        padded,
+        lambda p: F.transform(F.sequence(F.lit(1), F.length(p) - 2), lambda i: F.substring(p, i, 3)),
     )
     return F.array_distinct(F.flatten(grams))
 
