@@ -17,11 +17,6 @@ from feedlake.tables import spread
 PRODUCT_SOURCES = {"DEPOSIT": "finlife_deposit", "SAVING": "finlife_saving"}
 
 
-def _nonempty_array(v: Column, path: str) -> Column:
-    arr = F.try_variant_get(v, path, "array<variant>")
-    return F.when(F.size(arr) > 0, arr)
-
-
 def _whole_number(v: Column, path: str) -> Column:
     """A JSON number, or digit text with surrounding spaces, as bigint; else NULL."""
     as_num = F.when(F.schema_of_variant(F.variant_get(v, path, "variant")).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"),
