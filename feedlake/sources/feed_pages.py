@@ -17,16 +17,6 @@ from feedlake.tables import spread
 PRODUCT_SOURCES = {"DEPOSIT": "finlife_deposit", "SAVING": "finlife_saving"}
 
 
-def _whole_number(v: Column, path: str) -> Column:
-    """A JSON number, or digit text with surrounding spaces, as bigint; else NULL."""
-    as_num = F.when(F.schema_of_variant(F.variant_get(v, path, "variant")).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"),
-                    F.try_variant_get(v, path, "bigint"))
-    txt = F.try_variant_get(v, path, "string")
-    as_txt = F.when(F.schema_of_variant(F.variant_get(v, path, "variant")) == "STRING",
-                    F.when(F.trim(txt).rlike(r"^[0-9]+$"), F.trim(txt).try_cast("bigint")))
-    return F.coalesce(as_num, as_txt)
-
-
 def is_object(v: Column) -> Column:
     """True when a variant is a JSON object, false for anything else (NULL stays NULL).
 
@@ -170,18 +160,20 @@ def product_page_items(pages: DataFrame, list_name: str) -> DataFrame:
 
 
 def product_page_metadata(pages: DataFrame) -> DataFrame:
-    """Per product page row: page numbers, total count and list lengths from ``result``."""
-    v = js.parse_object(F.col("payload"))
-    df = pages.select("ingested_at", "product_type", v.alias("_v"))
-    r = F.variant_get(F.col("_v"), "$.result", "variant")
-    df = df.withColumn("_r", F.when(is_object(r), r))
-    max_page = _whole_number(F.col("_r"), "$.max_page_no")
+    """Per product page row: page numbers, total count and list lengths from ``result``
+    (no fallback to the root), read as plain JSON like the policy envelope."""
+    payload = F.col("payload")
+    ok = F.json_object_keys(payload).isNotNull() & \
+        F.ltrim(F.get_json_object(payload, "$.result")).startswith("{")
+
+    def number(field: str) -> Column:
+        return F.when(ok, _whole_number_text(F.get_json_object(payload, f"$.result.{field}")))
 
     def list_len(name: str) -> Column:
-        return F.coalesce(F.size(F.try_variant_get(F.col("_r"), f"$.{name}", "array<variant>")), F.lit(0)).cast("int")
+        n = F.json_array_length(F.get_json_object(payload, f"$.result.{name}"))
+        return F.coalesce(F.when(ok, n), F.lit(0)).cast("int")
 
-    return df.select("ingested_at", "product_type",
-                     _whole_number(F.col("_r"), "$.now_page_no").alias("now_page"),
-                     F.when(max_page != 0, max_page).alias("max_page"),
-                     _whole_number(F.col("_r"), "$.total_count").alias("total_count"),
-                     list_len("baseList").alias("base_items"), list_len("optionList").alias("option_items"))
+    max_page = number("max_page_no")
+    return pages.select("ingested_at", "product_type", number("now_page_no").alias("now_page"),
+                        F.when(max_page != 0, max_page).alias("max_page"), number("total_count").alias("total_count"),
+                        list_len("baseList").alias("base_items"), list_len("optionList").alias("option_items"))
