@@ -95,11 +95,20 @@ def _decide(pos: Column, neg: Column, default: bool) -> Column:
 
 
 def train_cues(tokens: DataFrame, labels: DataFrame, flags: Sequence[str], min_docs: int = 3,
-               min_lift: float = 0.3, prior_docs: float = 3.0) -> CueModel:
+               min_lift: float = 0.3, prior_docs: float = 3.0, min_gain_docs: int = 3,
+               min_gain_share: float = 0.15, min_best_share: float = 0.3) -> CueModel:
     """Learn, per flag, the tokens whose presence moves the label rate by at least
     ``min_lift``: positive cues (label mostly true with the token) and negative cues
     (label mostly false with it).  A token's label rate is smoothed toward the overall
     rate with ``prior_docs`` pseudo-documents, so rare tokens need stronger evidence.
+
+    A positive cue must also pay its way as a rule of its own: predicting the flag from
+    the token must beat predicting false on the training documents by at least
+    ``min_gain_docs`` documents, ``min_gain_share`` of the flag's positives and
+    ``min_best_share`` of the best token's gain for that flag (a token on t positive of
+    d documents gains 2t - d).  Words that happen to sit beside a flag in a few
+    documents fail this; the words that carry the flag, and synonyms that carry a fair
+    share of it, pass.
     Documents with no cue take the majority label of the training documents that
     have none."""
     flags = tuple(flags)
@@ -109,13 +118,17 @@ def train_cues(tokens: DataFrame, labels: DataFrame, flags: Sequence[str], min_d
     stats = (tokens.join(lab, "doc_id", "inner")
                    .groupBy("token").agg(F.count(F.lit(1)).alias("_df"), *[F.sum(f).alias(f"_t_{f}") for f in flags])
                    .where(F.col("_df") >= min_docs))
+    best = stats.agg(*[F.max(F.col(f"_t_{f}") * 2 - F.col("_df")).alias(f) for f in flags]).first()
     rows = []
     for f in flags:
         base = (tot[f] or 0) / n if n else 0.0
         prec = (F.col(f"_t_{f}") + F.lit(prior_docs * base)) / (F.col("_df") + F.lit(prior_docs))
         rest = F.when(F.lit(n) > F.col("_df"),
                       (F.lit(tot[f] or 0) - F.col(f"_t_{f}")) / (F.lit(n) - F.col("_df")))
-        sign = (F.when((prec >= 0.5) & (prec - F.coalesce(rest, F.lit(0.0)) >= min_lift), F.lit(1))
+        gain = F.col(f"_t_{f}") * 2 - F.col("_df")
+        pays = gain >= F.lit(max(float(min_gain_docs), min_gain_share * (tot[f] or 0),
+                                 min_best_share * (best[f] or 0)))
+        sign = (F.when((prec >= 0.5) & (prec - F.coalesce(rest, F.lit(0.0)) >= min_lift) & pays, F.lit(1))
                  .when((prec < 0.5) & (F.coalesce(rest, F.lit(1.0)) - prec >= min_lift), F.lit(-1)))
         rows.append(F.struct(F.lit(f).alias("flag"), prec.alias("precision"), sign.alias("sign")))
     cues = (stats.select("token", F.explode(F.array(*rows)).alias("_c"))
