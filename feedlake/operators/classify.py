@@ -1,11 +1,11 @@
 """Multi-label text classification learned from stored labels, as Spark joins and
-aggregations: a Bernoulli Naive Bayes per flag.
+aggregations: a Bernoulli Naive Bayes per flag, and a cue-token model per flag.
 
 Training is one pass: (document, token) pairs joined to the labels and counted per
 token for every flag at once.  Scoring joins each document's tokens to the per-token
-weights and sums them per document and flag.  Only the per-flag totals and biases
-(two numbers per flag) reach the driver; the vocabulary and the documents stay
-distributed and are never broadcast.
+weights (or cues) and aggregates them per document and flag.  Only a few numbers per
+flag (totals, biases, best gains, defaults) reach the driver; the vocabulary and the
+documents stay distributed and are never broadcast.
 """
 
 from __future__ import annotations
