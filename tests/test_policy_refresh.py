@@ -36,3 +36,22 @@ def test_two_runs_equal_one(spark, sf001, scratch_dir):
     third, counts3 = policy_refresh.load_policies(spark, sf001, state_root=scratch_dir, landing=landing2,
                                                   current=current2)
     assert spark.read.parquet(third.written["policy_landing"]).count() == landing2.count()
+
+
+def test_audit_counts_agree_with_written_tables(spark, sf001, scratch_dir):
+    run, counts = policy_refresh.load_policies(spark, sf001, state_root=scratch_dir)
+    c = {}
+    for r in counts.collect():
+        c.setdefault(r.stage, {})[r.action] = r.rows
+
+    def rows(name):
+        return spark.read.parquet(run.written[name]).count()
+
+    assert c["landing"]["inserted"] == rows("policy_landing")
+    assert sum(c["current"].values()) == rows("policy_current")
+    assert sum(c["changed"].values()) == rows("policy_changed")
+    assert sum(c["policy_core"].values()) == rows("policy_core") == sum(c["status"].values())
+    assert c["policy_core"].get("inserted", 0) == c["changed"].get("new", 0)
+    assert sum(c["policy_eligibility"].values()) == rows("policy_eligibility")
+    links = c["policy_link"]
+    assert links.get("inserted", 0) + links.get("kept", 0) == rows("policy_link")
