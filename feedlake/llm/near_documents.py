@@ -26,9 +26,9 @@ from feedlake.plans.snapshots import RunFolder
 
 WORDS = 5
 THRESHOLD = 85             # percent of the union that two sets share
-HASHES = 192               # minima of a signature; 12 longs of 4 bits each
+HASHES = 384               # minima of a signature; 24 longs of 4 bits each
 BANDS, ROWS = 24, 6        # a pair at the threshold meets in some band but for 1 in 80,000
-MAX_DIFFERENT = 52         # signature places: at the threshold 27 differ on average, 5 standard deviations below 52
+MAX_DIFFERENT = 83         # signature places: at the threshold 54 differ on average, 4.2 standard deviations below 83
 MEMBERS_PER_TASK = 256     # of one centre; more are split over several groups
 BROADCAST_IDS = 1_000_000  # 8 bytes each
 
