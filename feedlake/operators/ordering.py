@@ -7,54 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.plans.snapshots import RunFolder
+
 
 def positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (),
               name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``name`` numbering rows by ``order`` within each ``groups`` value.
 
     ``order`` must be a total order (end it with a unique key).  Rows are range
-    partitioned on (groups, order) and sorted inside each partition; a row's
-    position is the count of its group's rows in earlier partitions plus its place
-    in its own partition.  Only one row per (partition, group) reaches the small
-    offset table, so no task ever holds a whole group.
-
-    The offset table and the rows must see the same range boundaries, which are sampled
-    once per exchange: Spark's exchange reuse (on by default) makes both read one
-    exchange, so the numbering also holds when lost tasks are recomputed.
+    partitioned on (groups, order), sorted inside each partition and written once to
+    the shared run folder with their partition and place; a row's position is the count
+    of its group's rows in earlier partitions plus its place in its own.  Offsets and
+    rows are both read from that copy, so they always see the same boundaries.  Only one
+    row per (partition, group) reaches the offset table.
     """
     spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        raise ValueError("positions() needs spark.sql.exchange.reuse=true")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = [F.col(g) for g in groups]
-    keys = group_cols + list(order)
+    keys = [F.col(g) for g in groups] + list(order)
     laid = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
+    laid = RunFolder(spark, label="positions").write("rows", laid)
     stats = laid.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"),
                                               F.min("_mono").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # One stats row per (range partition, group): bounded by partitions x groups.
-    out = laid.join(F.broadcast(stats.select("_pid", *groups, "_offset", "_first")),
-                    ["_pid", *groups], "inner")
-    return (out.withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint"))
-               .drop("_pid", "_mono", "_first", "_offset"))
+    same = F.col("l._pid") == F.col("s._pid")
+    for g in groups:
+        same = same & F.col(f"l.{g}").eqNullSafe(F.col(f"s.{g}"))
+    out = laid.alias("l").join(F.broadcast(stats).alias("s"), same)
+    return out.select("l.*", (F.col("_offset") + F.col("l._mono") - F.col("_first") + 1).cast("bigint").alias(name)).drop("_pid", "_mono")
 
 
 def page_of(position: Column, page_size: int) -> Column:
     """1-based page number of a 1-based position."""
     return (F.floor((position - 1) / F.lit(page_size)) + 1).cast("bigint")
-
-
-def paginate(df: DataFrame, order: Sequence[Column], page_num: int = 1, page_size: int = 10) -> DataFrame:
-    """One page of ``df`` in ``order``; page size 0 returns every row.
-
-    A bounded page is an ``ORDER BY ... LIMIT`` (``TakeOrderedAndProject``), so no
-    full sort happens.
-    """
-    if page_size <= 0:
-        return df.orderBy(*order)
-    skip = max(page_num - 1, 0) * page_size
-    return df.orderBy(*order).offset(skip).limit(page_size) if skip else df.orderBy(*order).limit(page_size)

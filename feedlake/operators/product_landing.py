@@ -52,7 +52,7 @@ def option_landing(pages: DataFrame, landing: DataFrame | None = None) -> DataFr
     recs = _records(pages, "optionList")
     rec = F.col("record")
     recs = recs.select(*[c for c in recs.columns if c != "record"],
-                       tx.lenient_long(js.field_text(rec, "save_trm")).cast("int").alias("save_trm"),
+                       tx.lenient_long(js.field_text(rec, "save_trm")).try_cast("int").alias("save_trm"),
                        js.field_text(rec, "intr_rate_type").alias("intr_rate_type"),
                        js.field_text(rec, "rsrv_type").alias("rsrv_type"),
                        _decimal(rec, "intr_rate").alias("intr_rate"), _decimal(rec, "intr_rate2").alias("intr_rate2"))

@@ -22,17 +22,21 @@ BRIDGE_COLUMNS = ["policy_id", "facet", "value_id"]
 
 def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_OF, state_root: str | None = None,
                   landing: DataFrame | None = None, current: DataFrame | None = None, lookback_hours: int = 24,
-                  expiry_days: int = 14, pages: DataFrame | None = None) -> tuple[RunFolder, DataFrame]:
+                  expiry_days: int = 14, pages: DataFrame | None = None,
+                  state: dict[str, DataFrame] | None = None) -> tuple[RunFolder, DataFrame]:
     """Raw pages -> landing -> current state -> changed records -> core, eligibility and
     the seven bridges -> status.
 
     Only changed policies are normalized; status is recomputed for every policy.  Each
     next table is written to a new run folder and read back; the run's tables are used
-    only after all of them are written.  ``landing`` and ``current`` are the previous
+    only after all of them are written.  ``state`` holds the previous run's ``policy_core``,
+    ``policy_eligibility`` and ``policy_link`` (default: the stored ones).  ``landing`` and ``current`` are the previous
     run's tables (none: start from scratch); ``pages`` defaults to the stored page log.
     Returns the folder and audit counts.
     """
     t = Tables(spark, tables_dir)
+    core_before, eligibility_before, links_before = (
+        (state or {}).get(name, t[name]) for name in ("policy_core", "policy_eligibility", "policy_link"))
     run = RunFolder(spark, state_root, "policies")
     pages = t.policy_pages if pages is None else pages
     if landing is not None:
@@ -42,20 +46,20 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
     landed = run.write("policy_landing", all_landing)
     cur = run.write("policy_current", pl.refresh_current(landed, run_ts, lookback_hours, expiry_days, current))
     latest = pl.latest_records(landed)
-    changed = run.write("policy_changed", pl.changed_policies(latest, t.policy_core))
-    core_next = mg.upsert(t.policy_core, pn.normalize_policies(changed), ["id"], run_ts)
+    changed = run.write("policy_changed", pl.changed_policies(latest, core_before))
+    core_next = mg.upsert(core_before, pn.normalize_policies(changed), ["id"], run_ts)
     core_next = pr.with_status(core_next, as_of)
     core = run.write("policy_core", core_next.drop("action"))
-    elig_next = mg.upsert(t.policy_eligibility, pn.project_eligibility(changed), ["policy_id"], run_ts,
+    elig_next = mg.upsert(eligibility_before, pn.project_eligibility(changed), ["policy_id"], run_ts,
                           preserve=(), updated="")
     run.write("policy_eligibility", elig_next.drop("action"))
     lookup = lk.token_lookup(t.district, t.category, t.policy_code)
     resolved = lk.resolve_tokens(pn.split_lists(changed), lookup)
     wanted = lk.resolved_pairs(resolved)
     batch = changed.select("policy_id")
-    links = run.write("policy_link", mg.sync_bridge(t.policy_link, wanted, batch, "policy_id", BRIDGE_COLUMNS))
+    links = run.write("policy_link", mg.sync_bridge(links_before, wanted, batch, "policy_id", BRIDGE_COLUMNS))
     run.write("unknown_tokens", lk.unknown_tokens(resolved))
-    deleted = mg.dropped_pairs(t.policy_link, wanted, batch, "policy_id", BRIDGE_COLUMNS)
+    deleted = mg.dropped_pairs(links_before, wanted, batch, "policy_id", BRIDGE_COLUMNS)
     counts = [
         new_rows.groupBy(F.lit("landing").alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
                 .withColumn("action", F.lit("inserted")),

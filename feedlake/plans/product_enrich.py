@@ -49,6 +49,8 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     t = Tables(spark, tables_dir)
     state = state or {}
     stored_product = state.get("product", t.product)
+    known = [c for c in FINGERPRINT_COLUMNS if c in stored_product.columns]
+    fingerprints = stored_product.select("id", *[F.col(c).alias(f"_{c}") for c in known])
     stored_product = stored_product.drop(*[c for c in FINGERPRINT_COLUMNS if c in stored_product.columns])
     stored_option = state.get("product_option", t.product_option)
     stored_flag = state.get("product_flag", t.product_flag)
@@ -68,6 +70,9 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     cur = cur.select("id", F.coalesce(F.col("options_count"), F.lit(0)).cast("bigint").alias("options_count"),
                      "options_set_hash")
     final = product.drop("action").join(cur, "id", "left")
+    if known:  # versions closed before keep the fingerprint they had while current
+        final = final.join(fingerprints, "id", "left").withColumns(
+            {c: F.when(F.col("is_current"), F.col(c)).otherwise(F.col(f"_{c}")) for c in known}).drop(*[f"_{c}" for c in known])
     run.write("product", final)
     new_versions = product.where(F.col("action") == "inserted")
     stored_ways = join_ways if join_ways is not None else pd_.channel_rows(product.where(F.col("action") != "inserted"))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.sources.redact import redact_params
+from feedlake.sources.redact import MASK, SECRET_KEYS, redact_params
 
 Transport = Callable[[str, dict], tuple[int, str]]
 
@@ -55,22 +55,26 @@ def http_transport(timeout: float = 20.0) -> Transport:
 
 
 def _fetch(transport: Transport, url: str, params: dict, attempts: int, pause: float) -> tuple[int, str]:
-    """Retry transport errors and unparsable JSON; the last answer is kept either way."""
-    status, text = 0, ""
+    """Retry transport errors, error statuses and unparsable JSON; raise if no attempt succeeds,
+    as a missing page would otherwise pass for records that are gone."""
+    problem = ""
     for i in range(max(attempts, 1)):
         try:
             status, text = transport(url, params)
-            json.loads(text)
-            return status, text
-        except Exception:  # transport failure or not JSON: try again
-            if i + 1 < attempts:
-                time.sleep(pause * (i + 1))
-    return status, text
+            if status == 200:
+                json.loads(text)
+                return status, text
+            problem = f"status {status}"
+        except (OSError, ValueError) as e:
+            problem = type(e).__name__
+        if i + 1 < attempts:
+            time.sleep(pause * (i + 1))
+    raise RuntimeError(f"{url} gave no page after {attempts} attempts: {problem}")
 
 
 def total_pages(kind: str, text: str) -> int | None:
-    """Page count a page advertises: policies totPage or ceil(totCount/pageSize);
-    products max_page_no (0 or absent means unknown)."""
+    """Page count a page advertises: policies totPage or ceil(totCount/pageSize); products
+    max_page_no.  None if it names none, so that the feed is walked to its empty page."""
     try:
         doc = json.loads(text)
     except Exception:
@@ -86,7 +90,7 @@ def total_pages(kind: str, text: str) -> int | None:
             n, size = int(paging.get("totCount")), int(paging.get("pageSize"))
             return math.ceil(n / size) if n > 0 and size > 0 else 0
         except (TypeError, ValueError):
-            return 0
+            return None
     m = r.get("max_page_no")
     return int(m) if isinstance(m, (int, float)) and m > 0 else None
 
@@ -102,7 +106,7 @@ def _items(kind: str, text: str) -> int:
 
 
 def _row(feed: dict, page: int, size: int, status: int, text: str) -> dict:
-    params = {**feed["params"], feed["page_param"]: page, feed["size_param"]: size}
+    params = {**{k: MASK if k in SECRET_KEYS else v for k, v in feed["params"].items()}, feed["page_param"]: page, feed["size_param"]: size}
     return {"feed": feed["name"], "kind": feed["kind"], "product_type": feed["product_type"], "page_no": page,
             "page_size": size, "base_url": feed["base_url"], "query_params": json.dumps(params, ensure_ascii=False),
             "http_status": status, "payload": text, "ingested_at": dt.datetime.now(dt.timezone.utc),

@@ -5,6 +5,7 @@ import json
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from feedlake.sources import fetch
@@ -66,3 +67,30 @@ def test_logs_mask_request_keys(spark, scratch_dir):
     log = fetch.as_policy_log(pages, "run1").collect()
     assert log and all("made-up-key-123" not in r.query_params for r in log)
     assert all(json.loads(r.query_params)["apiKeyNm"] == "***" for r in log)
+
+
+class OddFeed:
+    """A made-up feed of two full pages without paging numbers; ``bad`` pages always answer with an error."""
+
+    def __init__(self, bad=()):
+        self.bad = bad
+
+    def __call__(self, url, params):
+        page = int(params["pageNum"])
+        if page in self.bad:
+            return 500, json.dumps({"error": "made up"})
+        return 200, json.dumps({"result": {"youthPolicyList": [{"plcyNo": str(page)}] if page < 3 else []}})
+
+
+def test_feed_without_paging_numbers_is_walked_to_its_end(spark, scratch_dir):
+    feeds = [fetch.Feed("youth", "https://feed.invalid/policies", "policy", {"apiKeyNm": "made-up-key-123"})]
+    stage = os.path.join(scratch_dir, "stage")
+    pages = fetch.fetch_pages(spark, feeds, OddFeed(), stage, pause=0.0).collect()
+    assert sorted(r.page_no for r in pages) == [1, 2, 3]
+    assert "made-up-key-123" not in str(spark.read.parquet(stage + "/first_pages").collect())
+
+
+def test_lasting_error_stops_the_fetch(spark, scratch_dir):
+    feeds = [fetch.Feed("youth", "https://feed.invalid/policies", "policy")]
+    with pytest.raises(Exception, match="status 500"):
+        fetch.fetch_pages(spark, feeds, OddFeed(bad=(2,)), os.path.join(scratch_dir, "stage"), attempts=2, pause=0.0).collect()

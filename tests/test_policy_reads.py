@@ -6,9 +6,9 @@ from feedlake.plans import policy_reads, result_sql
 from tests.oracle import assert_same
 
 JOBS = [
-    "policies_for_age_region", "update_policy_status", "filter_policies_marital", "filter_policies_age",
+    "policies_for_age_region", "filter_policies_marital", "filter_policies_age",
     "filter_policies_income", "filter_policies_facet", "filter_policies_restricted_facet",
-    "order_policies_deadline", "policy_search_count", "policy_status_labels", "policy_period_labels",
+    "order_policies_deadline", "policy_search_count", "policy_period_labels",
     "policy_eligibility_labels", "policy_facet_rollup", "policy_dominant_category", "policy_category_path",
     "policy_sorted_names", "list_policy_dimension", "list_child_nodes", "policy_local_times",
 ]

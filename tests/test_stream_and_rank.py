@@ -63,3 +63,10 @@ def test_positions_match_row_number(spark):
     got = positions(df, order, groups=("g",), partitions=4).select("g", "id", "position")
     want = df.select("g", "id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("bigint"))
     assert _rows(got) == _rows(want)
+
+
+def test_positions_stay_whole_with_columns_outside_the_order(spark):
+    df = spark.range(200_000).select(F.xxhash64("id").alias("v"), "id", F.concat(F.lit("text "), "id").alias("other"))
+    out = positions(df, [F.col("v").asc(), F.col("id").asc()])
+    assert out.columns == ["v", "id", "other", "position"]
+    assert tuple(out.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()) == (200_000, 200_000, 1, 200_000)
