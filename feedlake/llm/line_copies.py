@@ -135,10 +135,11 @@ def _near(documents: DataFrame, firsts: DataFrame, edits: int, folder: RunFolder
     Under each key the earliest line is compared with all others first, so that many variants of
     one line fall at once; then every pair of the lines left that meets is compared.
     """
-    given = documents.mapInArrow(_keys(edits), "key long, line long, pairs long, looks boolean").repartition("key").dropDuplicates(["key", "line", "looks"])
+    given = documents.mapInArrow(_keys(edits), "key long, line long, pairs long, looks boolean").where("key IS NOT NULL AND line IS NOT NULL")
+    given = given.repartition("key").dropDuplicates(["key", "line", "looks"])
     met = given.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.bool_or("looks").alias("x"), F.bool_and("looks").alias("y"),
                                     F.max("pairs").alias("p"))
-    # Reading every column here lets both sides of the next join share one shuffle.
+    # Reading every column here, and no nulls above, lets both sides of the next join share one shuffle.
     met = met.where("a != b AND x AND NOT y AND p IS NOT NULL").select("key")
     shared = folder.write("shared", given.join(met, "key").join(firsts.select("line", "first"), "line"))
     texts = folder.write("texts", documents.mapInArrow(_texts, "line long, content string").join(
