@@ -174,9 +174,12 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
     across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
                        & (F.col("l.component") != F.col("r.component")) & _alike("l", "r"))
     across = across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    links = first_links.unionByName(verify(across, sets, threshold)).unionByName(
-        grouped.select(F.col("id").alias("a"), F.col("first_id").alias("b")))
-    components = connected_components(links, folder, "all").groupBy("id").agg(F.min("component").alias("component"))
+    links = first_links.unionByName(verify(across, sets, threshold))
+    reached = connected_components(links, folder, "all").groupBy("id").agg(F.min("component").alias("component"))
+    # Exact copies take the component of the text they repeat, without being part of the graph.
+    copied = grouped.join(reached.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+        "id", F.coalesce("component", "first_id").alias("component"))
+    components = reached.unionByName(copied).groupBy("id").agg(F.min("component").alias("component"))
     return described.select("id", "n").join(components, "id", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
         (F.col("id") == F.coalesce("component", "id")).alias("kept"))
