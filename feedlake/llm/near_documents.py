@@ -87,20 +87,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(threshold: int):
-    """Compare the members that follow each centre with it; only one centre is held at a time."""
+    """Compare the members that follow each centre with it; only one centre is held at a time.
+
+    A centre whose id several rows share has a set for each of their texts.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, items = None, None
+        centre_sets, complete = [], True
         for batch in batches:
             found: list[tuple[int, int]] = []
             for a, is_member, b, raw in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3)), batch.column(4), strict=True):
                 own = np.frombuffer(raw.as_buffer(), np.uint64)
                 if not is_member:
-                    centre, items = a, own
+                    centre_sets = [own] if complete else [*centre_sets, own]
+                    complete = False
                     continue
-                at = np.searchsorted(items, own)
-                shared = int((items[np.minimum(at, len(items) - 1)] == own).sum())
-                if 100 * shared >= threshold * (len(items) + len(own) - shared):
-                    found.append((centre, b))
+                complete = True
+                for items in centre_sets:
+                    at = np.searchsorted(items, own)
+                    shared = int((items[np.minimum(at, len(items) - 1)] == own).sum())
+                    if 100 * shared >= threshold * (len(items) + len(own) - shared):
+                        found.append((a, b))
+                        break
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
     return compare
 
@@ -153,8 +160,7 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
     degree = company.groupBy("id").agg(F.sum("size").alias("degree"))
     ranked = company.join(degree, "id")
     centres = ranked.groupBy("key").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("centre"))
-    signatures = folder.write("signatures", described.join(degree.select("id"), "id", "left_semi").select("id", *_SIGNATURE)
-                              .dropDuplicates(["id"]))
+    signatures = folder.write("signatures", described.join(degree.select("id"), "id", "left_semi").select("id", "bands", *_SIGNATURE))
     ids = degree.select("id")
     sets = folder.write("sets", texts.join(small(ids, BROADCAST_IDS), "id", "left_semi").mapInArrow(_sets, "id long, items binary")
                         .where("length(items) > 0"))
@@ -162,18 +168,21 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
     around = company.join(centres, "key").where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     left, right = signatures.alias("l"), signatures.alias("r")
     around = (around.join(left, F.col("a") == F.col("l.id")).join(right, (F.col("b") == F.col("r.id")) & _alike("l", "r"))
-              .select("a", "b"))
+              .select("a", "b").distinct())
+    around = folder.write("around", around)
     first_links = folder.write("first_links", verify(around, sets, threshold))
     joined = connected_components(first_links, folder, "first")
 
-    marked = (company.select("id", "key").join(joined, "id", "left").join(signatures, "id")
-              .select("id", "key", F.coalesce("component", "id").alias("component"), *_SIGNATURE))
+    marked = (company.select("id", "key").join(joined, "id", "left").join(signatures, "id").where("array_contains(bands, key)")
+              .select("id", "key", F.coalesce("component", "id").alias("component"), "bands", *_SIGNATURE))
     mixed = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     marked = folder.write("marked", marked.join(mixed.select("key"), "key", "left_semi"))
     left, right = marked.alias("l"), marked.alias("r")
     across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-                       & (F.col("l.component") != F.col("r.component")) & _alike("l", "r"))
-    across = across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+                       & (F.col("l.component") != F.col("r.component")) & _alike("l", "r")
+                       # A pair that shares several bands is compared under the first of them only.
+                       & (F.array_intersect("l.bands", "r.bands")[0] == F.col("l.key")))
+    across = folder.write("across", across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
     links = first_links.unionByName(verify(across, sets, threshold))
     reached = connected_components(links, folder, "all").groupBy("id").agg(F.min("component").alias("component"))
     # Exact copies take the component of the text they repeat, without being part of the graph.
