@@ -94,7 +94,7 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([label] * len(own), pa.int32())], names=["term", "label"])
 
 
-def _with_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Three shingle minima of each text; near copies share most of theirs."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(2))
@@ -104,26 +104,31 @@ def _with_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             minima = np.zeros((3, b - a), np.uint64)
             for k in range(3 if len(full) else 0):
                 minima[k, full] = np.minimum.reduceat(mix(hashes + np.uint64(k)), first[full])
-            yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(a, b - a) for k in range(3)), *(pa.array(m.view(np.int64)) for m in minima)],
-                                             names=["id", "label", "text", "m0", "m1", "m2"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(a, b - a) for k in range(2)), *(pa.array(m.view(np.int64)) for m in minima)],
+                                             names=["id", "label", "m0", "m1", "m2"])
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One of each group of near copies, or the chance words of a copied text would look telling."""
+    """(id, label) of one of each group of near copies, or the chance words of a copied text would look telling.
+
+    Only ids and minima are shuffled, never texts.
+    """
     marked = sample.select("id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
-        _with_minima, "id long, label int, text string, m0 long, m1 long, m2 long")
+        _minima, "id long, label int, m0 long, m1 long, m2 long")
     for name in ("m0", "m1", "m2"):
-        chosen = marked.groupBy(name).agg(F.min_by(F.struct("id", "label", "text", "m0", "m1", "m2"), "id").alias("x"))
+        chosen = marked.groupBy(name).agg(F.min_by(F.struct("id", "label", "m0", "m1", "m2"), "id").alias("x"))
         marked = chosen.select("x.*")
-    return marked.select("id", "label", "text")
+    return marked.select("id", "label").distinct()
 
 
 def _learn_terms(sample: DataFrame) -> dict[str, str]:
-    size, toxic = sample.agg(F.count("*"), F.sum("label")).first()
+    chosen = _without_copies(sample).persist()
+    size, toxic = chosen.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == size:
         return {}
     rate = toxic / size
-    counts = (sample.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(_terms, "term string, label int")
+    counts = (sample.join(F.broadcast(chosen.select("id")), "id", "left_semi").select(F.col("label").cast("int").alias("label"), "text")
+              .mapInArrow(_terms, "term string, label int")
               .groupBy("term").agg(F.sum("label").alias("bad"), F.count("*").alias("all")).where("bad > 2 AND bad > 0.6 * all"))
     share, clean = F.col("bad") / F.col("all"), F.col("all") - F.col("bad")
     evidence = F.col("bad") * F.log(share / rate) + F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0.0)
@@ -150,7 +155,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) ->
     Without labelled documents of both kinds only the fixed threat words count.
     """
     sample = labelled_sample(documents, labels, "toxic", most)
-    model = Model(_learn_terms(_without_copies(sample).persist()))
+    model = Model(_learn_terms(sample))
     if model.terms:
         marked = sample.select("id", "label").distinct()
         rows = weigh(sample, model, "id").join(marked, "id").limit(2 * most).toPandas()
