@@ -73,3 +73,10 @@ def test_empty_table_and_repeated_rows(spark):
     twice = spark.createDataFrame([(4, "a b c d e f"), (4, "a b c d e f"), (9, "A b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
     out = near_duplicates(twice).collect()
     assert sorted((r.doc_id, r.component_id) for r in out if r.doc_id) == [(4, 4), (4, 4), (9, 4)] and len(out) == 4
+
+
+def test_every_text_of_a_shared_id_is_compared(spark):
+    one, other = (" ".join(f"{name}{k}" for k in range(120)) for name in ("a", "b"))  # made-up words
+    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "c d e f g h")]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in out) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
