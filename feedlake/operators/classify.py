@@ -4,8 +4,9 @@ aggregations: a Bernoulli Naive Bayes per flag, and a cue-token model per flag.
 Training is one pass: (document, token) pairs joined to the labels and counted per
 token for every flag at once.  Scoring joins each document's tokens to the per-token
 weights (or cues) and aggregates them per document and flag.  Only a few numbers per
-flag (totals, biases, best gains, defaults) reach the driver; the vocabulary and the
-documents stay distributed and are never broadcast.
+flag (totals, biases, best gains, defaults) are collected.  The token table is counted once
+and kept; it is broadcast while its row count is within the bound of ``dimensions.small``,
+so that a token found in most documents gathers no rows in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"([\p{L}\p{Nd}]+)"
+from feedlake.operators.dimensions import small
+
+WORD =r"([\p{L}\p{Nd}]+)"
 
 
 def field_tokens(col: Column, prefix: str) -> Column:
@@ -51,7 +54,7 @@ def train(tokens: DataFrame, labels: DataFrame, flags: Sequence[str], min_docs:
     pos = {f: (tot[f] or 0) for f in flags}
     stats = (tokens.join(lab, "doc_id", "inner")
                    .groupBy("token").agg(F.count(F.lit(1)).alias("_df"), *[F.sum(f).alias(f"_t_{f}") for f in flags])
-                   .where(F.col("_df") >= min_docs))
+                   .where(F.col("_df") >= min_docs).persist())
     cols, absent = [], []
     for f in flags:
         p = (F.col(f"_t_{f}") + alpha) / F.lit(pos[f] + 2 * alpha)
@@ -66,7 +69,7 @@ def train(tokens: DataFrame, labels: DataFrame, flags: Sequence[str], min_docs:
 
 def predict(model: NaiveBayes, doc_ids: DataFrame, tokens: DataFrame) -> DataFrame:
     """One row per ``doc_id`` with a boolean per flag (log-odds above zero)."""
-    scored = tokens.join(model.weights, "token", "inner").groupBy("doc_id").agg(
+    scored = tokens.join(small(model.weights), "token", "inner").groupBy("doc_id").agg(
         *[F.sum(f).alias(f) for f in model.flags])
     out = doc_ids.select("doc_id").join(scored, "doc_id", "left")
     return out.select("doc_id", *[((F.lit(model.bias[f]) + F.coalesce(F.col(f), F.lit(0.0))) > 0).alias(f)
@@ -83,7 +86,7 @@ class CueModel:
 
 def _cue_hits(tokens: DataFrame, cues: DataFrame) -> DataFrame:
     """Per (doc_id, flag): strongest positive cue precision and weakest negative cue precision."""
-    hits = tokens.join(cues, "token", "inner")
+    hits = tokens.join(small(cues), "token", "inner")
     return hits.groupBy("doc_id", "flag").agg(
         F.max(F.when(F.col("sign") > 0, F.col("precision"))).alias("pos"),
         F.min(F.when(F.col("sign") < 0, F.col("precision"))).alias("neg"))
@@ -117,8 +120,8 @@ def train_cues(tokens: DataFrame, labels: DataFrame, flags: Sequence[str], min_d
     n = tot["n"]
     stats = (tokens.join(lab, "doc_id", "inner")
                    .groupBy("token").agg(F.count(F.lit(1)).alias("_df"), *[F.sum(f).alias(f"_t_{f}") for f in flags])
-                   .where(F.col("_df") >= min_docs))
-    best = stats.agg(*[F.max(F.col(f"_t_{f}") * 2 - F.col("_df")).alias(f) for f in flags]).first()
+                   .where(F.col("_df") >= min_docs).persist())
+    best =stats.agg(*[F.max(F.col(f"_t_{f}") * 2 - F.col("_df")).alias(f) for f in flags]).first()
     rows = []
     for f in flags:
         base = (tot[f] or 0) / n if n else 0.0

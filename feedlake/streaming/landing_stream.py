@@ -23,6 +23,8 @@ from feedlake.operators import product_landing as prl
 from feedlake.sources import feed_pages
 from feedlake.tables import table_path
 
+FILES_PER_BATCH = 1000
+
 
 def _read_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored arrivals, or None before the first micro-batch has written any.
@@ -65,9 +67,12 @@ def landed(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[
     return ld.first_arrival(spark.read.parquet(path), keys, [F.col(c) for c in order])
 
 
-def page_stream(spark: SparkSession, tables_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, tables_dir: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The raw page log of ``table`` read as a Parquet file stream.
 
+    Every micro-batch reads the keys of the stored arrivals, so a backlog is taken in few
+    large batches rather than one for each file.
+
     A table stored as a folder (the usual layout, possibly partitioned by ingest date) is
     streamed as it is, new files being new pages.  A table stored as one file is streamed
     from its parent folder with a file-name filter, since a file stream needs a folder.
