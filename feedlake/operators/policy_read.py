@@ -42,13 +42,13 @@ def marital_predicate(value: str) -> Column:
     return _in_values(F.col("marital_status"), allowed)
 
 
-def age_predicate(age: int) -> Column:
+def age_predicate(age: int | Column) -> Column:
     """age_min <= age <= age_max with a NULL bound open."""
     return ((F.col("age_min").isNull() | (F.col("age_min") <= F.lit(age)))
             & (F.col("age_max").isNull() | (F.col("age_max") >= F.lit(age))))
 
 
-def income_predicate(lo: int | None, hi: int | None) -> Column:
+def income_predicate(lo: int | Column | None, hi: int | Column | None) -> Column:
     """ANY, TEXT and UNKNOWN pass; RANGE must contain [lo, hi]; a missing side is not tested."""
     contains = F.lit(True)
     if lo is not None:
