@@ -80,12 +80,10 @@ def product_rows(latest: DataFrame) -> DataFrame:
 
 
 def scd2_products(history: DataFrame, latest: DataFrame, run_ts) -> DataFrame:
-    """Next product history; new versions get a deterministic id from key, hash and run time."""
+    """Next product history; new versions have no id yet (``merge.number_inserted``)."""
     rows = product_rows(latest)
-    new_id = mg.version_id(F.col("product_type"), F.col("ext_source"), F.col("ext_id"), F.col("content_hash"),
-                           F.lit(run_ts).cast("timestamp"))
     carry = ("payload", "dcls_month") + PRODUCT_FIELDS
-    return mg.scd2(history, rows, list(BUSINESS_KEY), "content_hash", run_ts, new_id=new_id, carry=carry)
+    return mg.scd2(history, rows, list(BUSINESS_KEY), "content_hash", run_ts, carry=carry)
 
 
 def match_options(option_landing_: DataFrame, products: DataFrame) -> DataFrame:
@@ -116,8 +114,6 @@ def scd2_options(history: DataFrame, latest: DataFrame, run_ts) -> DataFrame:
     rows = latest.select(*OPTION_KEY, "payload", "content_hash", "save_trm", "intr_rate", "intr_rate2",
                          *[js.field_text(rec, k).alias(k) for k in OPTION_FIELDS if k not in ("intr_rate_type", "rsrv_type")],
                          "intr_rate_type", "rsrv_type")
-    new_id = mg.version_id(F.col("product_id"), F.col("opt_term"), F.col("opt_rate_type"), F.col("opt_rsrv_type"),
-                           F.col("content_hash"), F.lit(run_ts).cast("timestamp"))
     carry = ("product_id", "payload", "save_trm", "intr_rate", "intr_rate2") + OPTION_FIELDS
-    out = mg.scd2(hist, rows, list(OPTION_KEY), "content_hash", run_ts, new_id=new_id, carry=carry)
+    out = mg.scd2(hist, rows, list(OPTION_KEY), "content_hash", run_ts, carry=carry)
     return out.drop("opt_term", "opt_rate_type", "opt_rsrv_type")

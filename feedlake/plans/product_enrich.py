@@ -61,10 +61,12 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     base = run.write("base_landing", pl.base_landing(pages))
     options_landed = run.write("option_landing", pl.option_landing(pages))
     latest = pl.latest_versions(base)
-    product = mg.check_unique_ids(run.write("product_history", pl.scd2_products(stored_product, latest, run_ts)))
+    product = mg.number_inserted(pl.scd2_products(stored_product, latest, run_ts), stored_product, pl.BUSINESS_KEY)
+    product = mg.check_unique_ids(run.write("product_history", product))
     matched = pl.match_options(options_landed, product)
-    option = mg.check_unique_ids(run.write("product_option_history",
-                                           pl.scd2_options(stored_option, pl.latest_options(matched), run_ts)))
+    option = mg.number_inserted(pl.scd2_options(stored_option, pl.latest_options(matched), run_ts), stored_option,
+                                ("product_id", "save_trm", "intr_rate_type", "rsrv_type"))
+    option = mg.check_unique_ids(run.write("product_option_history", option))
     fp = pd_.fingerprint_text(option.where(F.col("is_current"))).select("product_id", "options_count", "options_set_hash")
     cur = product.where(F.col("is_current")).select("id").join(fp.withColumnRenamed("product_id", "id"), "id", "left")
     cur = cur.select("id", F.coalesce(F.col("options_count"), F.lit(0)).cast("bigint").alias("options_count"),
