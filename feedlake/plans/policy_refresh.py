@@ -13,6 +13,7 @@ from feedlake.operators import policy_links as lk
 from feedlake.operators import policy_normalize as pn
 from feedlake.operators import policy_read as pr
 from feedlake.plans.snapshots import RunFolder
+from feedlake.sources import feed_pages
 from feedlake.tables import Tables
 
 RUN_TS = dt.datetime(2024, 3, 26, 0, 0, tzinfo=dt.timezone.utc)
@@ -29,14 +30,19 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
 
     Only changed policies are normalized; status is recomputed for every policy.  Each
     next table is written to a new run folder and read back; the run's tables are used
-    only after all of them are written.  ``state`` holds the previous run's ``policy_core``,
-    ``policy_eligibility`` and ``policy_link`` (default: the stored ones).  ``landing`` and ``current`` are the previous
-    run's tables (none: start from scratch); ``pages`` defaults to the stored page log.
+    only after all of them are written.  ``state`` holds the previous run's tables
+    (``snapshots.finished_tables``): ``policy_core``, ``policy_eligibility`` and ``policy_link``
+    (default: the stored ones), ``policy_landing`` and ``policy_current`` (default: start from
+    scratch).  ``landing`` and ``current`` name the last two on their own.  ``pages`` defaults to
+    the stored page log.  Pages and records that cannot be landed go to ``policy_rejects``.
     Returns the folder and audit counts.
     """
     t = Tables(spark, tables_dir)
+    state = state or {}
+    landing = state.get("policy_landing") if landing is None else landing
+    current = state.get("policy_current") if current is None else current
     core_before, eligibility_before, links_before = (
-        (state or {}).get(name, t[name]) for name in ("policy_core", "policy_eligibility", "policy_link"))
+        state.get(name, t[name]) for name in ("policy_core", "policy_eligibility", "policy_link"))
     run = RunFolder(spark, state_root, "policies")
     pages = t.policy_pages if pages is None else pages
     if landing is not None:
@@ -44,6 +50,7 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
     new_rows = pl.landing_from_pages(pages, landing)
     all_landing = new_rows if landing is None else landing.select(*pl.LANDING_COLUMNS).unionByName(new_rows)
     landed = run.write("policy_landing", all_landing)
+    run.write("policy_rejects", feed_pages.rejected_policy_records(pages))
     cur = run.write("policy_current", pl.refresh_current(landed, run_ts, lookback_hours, expiry_days, current))
     latest = pl.latest_records(landed)
     changed = run.write("policy_changed", pl.changed_policies(latest, core_before))
@@ -59,6 +66,7 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
     batch = changed.select("policy_id")
     links = run.write("policy_link", mg.sync_bridge(links_before, wanted, batch, "policy_id", BRIDGE_COLUMNS))
     run.write("unknown_tokens", lk.unknown_tokens(resolved))
+    run.finish()
     deleted = mg.dropped_pairs(links_before, wanted, batch, "policy_id", BRIDGE_COLUMNS)
     counts = [
         new_rows.groupBy(F.lit("landing").alias("stage")).agg(F.count(F.lit(1)).alias("rows"))

@@ -40,9 +40,10 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     fingerprints -> sign-up channels -> flags for new versions.
 
     Every next table is written to a new run folder and read back before it is
-    used.  ``state`` holds the previous run's ``product``, ``product_option`` and
-    ``product_flag`` tables (default: the stored ones); ``pages`` defaults to the
-    stored page log.  ``join_ways`` is the stored channel table; without one, the
+    used.  ``state`` holds the previous run's tables (``snapshots.finished_tables``):
+    ``product``, ``product_option_history`` (or ``product_option``) and ``product_flag``
+    (default: the stored ones), ``base_landing`` and ``option_landing`` (default: start
+    from scratch), to which new records are added.  ``pages`` defaults to the stored page log.  ``join_ways`` is the stored channel table; without one, the
     channel rows of the versions already stored are derived from their ``join_way``
     lists.  Returns the run folder and the audit counts (stage, action, rows).
     """
@@ -52,14 +53,18 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     known = [c for c in FINGERPRINT_COLUMNS if c in stored_product.columns]
     fingerprints = stored_product.select("id", *[F.col(c).alias(f"_{c}") for c in known])
     stored_product = stored_product.drop(*[c for c in FINGERPRINT_COLUMNS if c in stored_product.columns])
-    stored_option = state.get("product_option", t.product_option)
+    if "product_option_history" in state:
+        stored_option = state["product_option_history"].drop("action")
+    else:
+        stored_option = state.get("product_option", t.product_option)
     stored_flag = state.get("product_flag", t.product_flag)
     run = RunFolder(spark, state_root, "products")
     pages = t.product_pages if pages is None else pages
     if which in ("deposit", "saving"):
         pages = pages.where(F.col("product_type") == which.upper())
-    base = run.write("base_landing", pl.base_landing(pages))
-    options_landed = run.write("option_landing", pl.option_landing(pages))
+    base, options_landed = (
+        run.write(name, land(pages) if name not in state else state[name].unionByName(land(pages, state[name])))
+        for name, land in (("base_landing", pl.base_landing), ("option_landing", pl.option_landing)))
     latest = pl.latest_versions(base)
     product = mg.number_inserted(pl.scd2_products(stored_product, latest, run_ts), stored_product, pl.BUSINESS_KEY)
     product = mg.check_unique_ids(run.write("product_history", product))
@@ -97,6 +102,7 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
             F.lit("classification").alias("stage"),
             F.when(F.col("condition_error") | F.col("type_error"), F.lit("failed"))
              .otherwise(F.lit("succeeded")).alias("action")).count())
+    run.finish()
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

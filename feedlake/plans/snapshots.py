@@ -28,6 +28,17 @@ def default_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a shared folder, or pass state_root")
 
 
+# Name of the table that a run writes last: its tables and their paths.
+FINISHED = "finished"
+
+
+def finished_tables(spark: SparkSession, run_path: str) -> dict[str, DataFrame]:
+    """The tables of a complete run by name, as the next load's ``state``.  A run that stopped
+    early has no mark, and reading it fails with Spark's path-not-found error."""
+    marks = spark.read.parquet(os.path.join(run_path, FINISHED)).collect()
+    return {m["table"]: spark.read.parquet(m["path"]) for m in marks}
+
+
 class RunFolder:
     """A new folder for one run; ``write`` stores a table there and reads it back."""
 
@@ -46,6 +57,11 @@ class RunFolder:
         self.written[name] = path
         return self.spark.read.parquet(path)
 
+    def finish(self) -> None:
+        """Mark the run as complete, after its last table; ``finished_tables`` reads the mark."""
+        self.spark.createDataFrame(list(self.written.items()), "table string, path string") \
+            .write.parquet(os.path.join(self.path, FINISHED))
+
     def summary(self) -> DataFrame:
         """(table, path, rows) of every table written in this run."""
         rows = [(name, path, self.spark.read.parquet(path).count()) for name, path in self.written.items()]

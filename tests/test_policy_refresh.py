@@ -4,10 +4,13 @@ current state gives the same landing as one run over the whole log."""
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedlake.operators import policy_landing as pl
 from feedlake.plans import policy_refresh
+from feedlake.plans.snapshots import RunFolder, finished_tables
 
 
 def _rows(df, cols):
@@ -55,3 +58,23 @@ def test_audit_counts_agree_with_written_tables(spark, sf001, scratch_dir):
     assert sum(c["policy_eligibility"].values()) == rows("policy_eligibility")
     links = c["policy_link"]
     assert links.get("inserted", 0) + links.get("kept", 0) == rows("policy_link")
+
+
+def test_next_load_starts_from_the_finished_run(spark, sf001, scratch_dir):
+    run, _ = policy_refresh.load_policies(spark, sf001, state_root=scratch_dir)
+    state = finished_tables(spark, run.path)
+    assert state["policy_rejects"].columns == ["ingest_id", "reason", "position"] and state["policy_rejects"].count() > 0
+    day = dt.timedelta(days=1)
+    again, _ = policy_refresh.load_policies(spark, sf001, run_ts=policy_refresh.RUN_TS + day, state_root=scratch_dir,
+                                            state=state)
+    cols = ["id", "content_hash", "created_at", "updated_at"]
+    assert _rows(finished_tables(spark, again.path)["policy_core"], cols) == _rows(state["policy_core"], cols)
+
+
+def test_a_stopped_run_cannot_be_read_as_finished(spark, scratch_dir):
+    run = RunFolder(spark, scratch_dir)
+    run.write("policy_core", spark.range(1))
+    with pytest.raises(AnalysisException):
+        finished_tables(spark, run.path)
+    run.finish()
+    assert finished_tables(spark, run.path)["policy_core"].count() == 1

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedlake.plans import product_enrich
+from feedlake.plans.snapshots import finished_tables
 
 
 def test_two_runs_keep_history_consistent(spark, sf001, scratch_dir):
@@ -43,3 +44,15 @@ def test_two_runs_keep_history_consistent(spark, sf001, scratch_dir):
     assert flagged == stored | inserted
     classified = sum(r.rows for r in counts.where("stage = 'classification'").collect())
     assert classified == len(inserted)
+
+
+def test_the_same_load_again_changes_nothing(spark, sf001, scratch_dir):
+    run, _ = product_enrich.load_products(spark, sf001, state_root=scratch_dir, skip_classify=True)
+    state = finished_tables(spark, run.path)
+    again, counts = product_enrich.load_products(spark, sf001, state_root=scratch_dir, skip_classify=True, state=state)
+    after = finished_tables(spark, again.path)
+    assert after["base_landing"].count() == state["base_landing"].count()
+    assert after["option_landing"].count() == state["option_landing"].count()
+    assert counts.where("action IN ('inserted', 'closed')").count() == 0
+    cols = ["id", "content_hash", "is_current", "valid_from_ts", "valid_to_ts", "options_count", "options_set_hash"]
+    assert after["product"].select(*cols).exceptAll(state["product"].select(*cols)).count() == 0
