@@ -66,6 +66,8 @@ def load_policies(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, as_of=AS_
     batch = changed.select("policy_id")
     links = run.write("policy_link", mg.sync_bridge(links_before, wanted, batch, "policy_id", BRIDGE_COLUMNS))
     run.write("unknown_tokens", lk.unknown_tokens(resolved))
+    for name in ("category", "district", "policy_code"):  # so that searches can read the run's folder
+        run.write(name, t[name])
     run.finish()
     deleted = mg.dropped_pairs(links_before, wanted, batch, "policy_id", BRIDGE_COLUMNS)
     counts = [

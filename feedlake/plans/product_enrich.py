@@ -41,8 +41,7 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
 
     Every next table is written to a new run folder and read back before it is
     used.  ``state`` holds the previous run's tables (``snapshots.finished_tables``):
-    ``product``, ``product_option_history`` (or ``product_option``) and ``product_flag``
-    (default: the stored ones), ``base_landing`` and ``option_landing`` (default: start
+    ``product``, ``product_option`` and ``product_flag`` (default: the stored ones), ``base_landing`` and ``option_landing`` (default: start
     from scratch), to which new records are added.  ``pages`` defaults to the stored page log.  ``join_ways`` is the stored channel table; without one, the
     channel rows of the versions already stored are derived from their ``join_way``
     lists.  Returns the run folder and the audit counts (stage, action, rows).
@@ -53,10 +52,7 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     known = [c for c in FINGERPRINT_COLUMNS if c in stored_product.columns]
     fingerprints = stored_product.select("id", *[F.col(c).alias(f"_{c}") for c in known])
     stored_product = stored_product.drop(*[c for c in FINGERPRINT_COLUMNS if c in stored_product.columns])
-    if "product_option_history" in state:
-        stored_option = state["product_option_history"].drop("action")
-    else:
-        stored_option = state.get("product_option", t.product_option)
+    stored_option = state.get("product_option", t.product_option)
     stored_flag = state.get("product_flag", t.product_flag)
     run = RunFolder(spark, state_root, "products")
     pages = t.product_pages if pages is None else pages
@@ -102,6 +98,10 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
             F.lit("classification").alias("stage"),
             F.when(F.col("condition_error") | F.col("type_error"), F.lit("failed"))
              .otherwise(F.lit("succeeded")).alias("action")).count())
+    else:
+        run.write("product_flag", stored_flag)
+    run.write("product_option", option.drop("action"))
+    run.write("bank", t.bank)  # so that searches can read the run's folder
     run.finish()
     out = counts[0]
     for c in counts[1:]:

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.session import checkpoint_root
+from feedlake.tables import read_table, table_path
 
 
 def default_root(spark: SparkSession) -> str:
@@ -35,7 +36,7 @@ FINISHED = "finished"
 def finished_tables(spark: SparkSession, run_path: str) -> dict[str, DataFrame]:
     """The tables of a complete run by name, as the next load's ``state``.  A run that stopped
     early has no mark, and reading it fails with Spark's path-not-found error."""
-    marks = spark.read.parquet(os.path.join(run_path, FINISHED)).collect()
+    marks = read_table(spark, run_path, FINISHED).collect()
     return {m["table"]: spark.read.parquet(m["path"]) for m in marks}
 
 
@@ -49,7 +50,7 @@ class RunFolder:
         self.written: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = os.path.join(self.path, name)
+        path = table_path(self.path, name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -60,7 +61,7 @@ class RunFolder:
     def finish(self) -> None:
         """Mark the run as complete, after its last table; ``finished_tables`` reads the mark."""
         self.spark.createDataFrame(list(self.written.items()), "table string, path string") \
-            .write.parquet(os.path.join(self.path, FINISHED))
+            .write.parquet(table_path(self.path, FINISHED))
 
     def summary(self) -> DataFrame:
         """(table, path, rows) of every table written in this run."""

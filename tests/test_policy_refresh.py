@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedlake.operators import policy_landing as pl
-from feedlake.plans import policy_refresh
+from feedlake.plans import catalog_search, policy_refresh
 from feedlake.plans.snapshots import RunFolder, finished_tables
 
 
@@ -64,6 +64,8 @@ def test_next_load_starts_from_the_finished_run(spark, sf001, scratch_dir):
     run, _ = policy_refresh.load_policies(spark, sf001, state_root=scratch_dir)
     state = finished_tables(spark, run.path)
     assert state["policy_rejects"].columns == ["ingest_id", "reason", "position"] and state["policy_rejects"].count() > 0
+    found = catalog_search.search_policies(spark, run.path, age=None, keyword=None, page_size=0)
+    assert found.count() == state["policy_core"].count()
     day = dt.timedelta(days=1)
     again, _ = policy_refresh.load_policies(spark, sf001, run_ts=policy_refresh.RUN_TS + day, state_root=scratch_dir,
                                             state=state)

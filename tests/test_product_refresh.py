@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedlake.plans import product_enrich
+from feedlake.plans import catalog_search, product_enrich
 from feedlake.plans.snapshots import finished_tables
 
 
@@ -49,6 +49,8 @@ def test_two_runs_keep_history_consistent(spark, sf001, scratch_dir):
 def test_the_same_load_again_changes_nothing(spark, sf001, scratch_dir):
     run, _ = product_enrich.load_products(spark, sf001, state_root=scratch_dir, skip_classify=True)
     state = finished_tables(spark, run.path)
+    found = catalog_search.search_products(spark, run.path, product_type=None, periods=None, page_size=0)
+    assert found.count() == state["product"].count()
     again, counts = product_enrich.load_products(spark, sf001, state_root=scratch_dir, skip_classify=True, state=state)
     after = finished_tables(spark, again.path)
     assert after["base_landing"].count() == state["base_landing"].count()
