@@ -15,6 +15,8 @@ from feedlake.llm import benchmark_index, line_copies, near_documents, packing,
 from feedlake.plans.snapshots import RunFolder
 from feedlake.tables import read_table
 
+NEAR = 80  # percent of their word shingles that two near copies share at least
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept; the rules are learned from the labelled ones."""
@@ -33,7 +35,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    return docs.join(near_documents.near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(near_documents.near_duplicates(docs, NEAR).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,9 @@ from feedlake.plans.snapshots import RunFolder
 WORDS = 5
 THRESHOLD = 85             # percent of the union that two sets share
 HASHES = 384               # minima of a signature; 24 longs of 4 bits each
-BANDS, ROWS = 24, 6        # a pair at the threshold meets in some band but for 1 in 80,000
-MAX_DIFFERENT = 83         # signature places: at the threshold 54 differ on average, 4.2 standard deviations below 83
+ROWS = 6                   # minima of a band
+MISSED = 1 / 80_000        # share of the pairs at the threshold that meet in no band
+DEVIATIONS = 4.2           # standard deviations above the mean that signatures at the threshold may differ
 MEMBERS_PER_TASK = 256     # of one centre; more are split over several groups
 BROADCAST_IDS = 1_000_000  # 8 bytes each
 
@@ -38,6 +40,18 @@ _SHIFTS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)
 _SIGNATURE = [f"g{k}" for k in range(HASHES // 16)]
 
 
+def _bands(threshold: int) -> int:
+    """How many bands let a pair at the threshold meet in one of them, but for ``MISSED``; as many as the minima allow."""
+    apart = 1 - (threshold / 100) ** ROWS
+    return min(HASHES // ROWS, math.ceil(math.log(MISSED) / math.log(apart))) if 0 < apart < 1 else 1
+
+
+def _most_different(threshold: int) -> int:
+    """The signature places in which a pair at the threshold may differ; one in 16 unequal minima has equal low bits."""
+    share = (1 - threshold / 100) * 15 / 16
+    return math.ceil(HASHES * share + DEVIATIONS * math.sqrt(HASHES * share * (1 - share)))
+
+
 def _minima(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The minimum of each hash function over each row's shingles; rows must not be empty."""
     x = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -47,34 +61,36 @@ def _minima(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        for a, b in chunks(offsets):
-            hashes, first = shingle_hashes(data, offsets[a:b + 1], WORDS)
-            sizes, sums, mixed = (np.zeros(b - a, t) for t in (np.int64, np.uint64, np.uint64))
-            for row in range(b - a):
-                own = np.unique(hashes[first[row]:first[row + 1]])
-                sizes[row], sums[row], mixed[row] = len(own), own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)
-            full = np.flatnonzero(sizes)
-            bands = np.zeros((b - a, BANDS), np.uint64)
-            signature = np.zeros((b - a, len(_SIGNATURE)), np.uint64)
-            if len(full):
-                minima = _minima(hashes, first[full]).astype(np.uint64)
-                for band in range(BANDS):
-                    key = np.full(len(full), band, np.uint64)
-                    for k in range(band * ROWS, band * ROWS + ROWS):
-                        key = mix(key + minima[:, k] + np.uint64(k << 33))
-                    bands[full, band] = key
-                low = mix(minima) & np.uint64(15)
-                for k in range(HASHES):
-                    signature[full, k // 16] |= low[:, k] << np.uint64(4 * (k % 16))
-            lists = pa.ListArray.from_arrays(np.arange(0, (b - a + 1) * BANDS, BANDS, dtype=np.int32),
-                                             pa.array(bands.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(sums.view(np.int64)),
-                 pa.array(mixed.view(np.int64)), lists, *(pa.array(signature[:, k].copy().view(np.int64)) for k in range(len(_SIGNATURE)))],
-                names=["id", "n", "s1", "s2", "bands", *_SIGNATURE])
+def _describe(n_bands: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            for a, b in chunks(offsets):
+                hashes, first = shingle_hashes(data, offsets[a:b + 1], WORDS)
+                sizes, sums, mixed = (np.zeros(b - a, t) for t in (np.int64, np.uint64, np.uint64))
+                for row in range(b - a):
+                    own = np.unique(hashes[first[row]:first[row + 1]])
+                    sizes[row], sums[row], mixed[row] = len(own), own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)
+                full = np.flatnonzero(sizes)
+                bands = np.zeros((b - a, n_bands), np.uint64)
+                signature = np.zeros((b - a, len(_SIGNATURE)), np.uint64)
+                if len(full):
+                    minima = _minima(hashes, first[full]).astype(np.uint64)
+                    for band in range(n_bands):
+                        key = np.full(len(full), band, np.uint64)
+                        for k in range(band * ROWS, band * ROWS + ROWS):
+                            key = mix(key + minima[:, k] + np.uint64(k << 33))
+                        bands[full, band] = key
+                    low = mix(minima) & np.uint64(15)
+                    for k in range(HASHES):
+                        signature[full, k // 16] |= low[:, k] << np.uint64(4 * (k % 16))
+                lists = pa.ListArray.from_arrays(np.arange(0, (b - a + 1) * n_bands, n_bands, dtype=np.int32),
+                                                 pa.array(bands.view(np.int64).ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(sums.view(np.int64)),
+                     pa.array(mixed.view(np.int64)), lists, *(pa.array(signature[:, k].copy().view(np.int64)) for k in range(len(_SIGNATURE)))],
+                    names=["id", "n", "s1", "s2", "bands", *_SIGNATURE])
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +139,13 @@ def verify(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
             .mapInArrow(_linked(threshold), "a long, b long"))
 
 
-def _alike(left: str, right: str) -> F.Column:
+def _alike(left: str, right: str, threshold: int) -> F.Column:
     """Whether two signatures differ in few enough of their 4-bit places."""
     terms = []
     for g in _SIGNATURE:
         x = f"({left}.{g} ^ {right}.{g})"
         terms.append(f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3)) & 1229782938247303441L)")
-    return F.expr(f"{' + '.join(terms)} <= {MAX_DIFFERENT}")
+    return F.expr(f"{' + '.join(terms)} <= {_most_different(threshold)}")
 
 
 def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column: str = "doc_id",
@@ -145,7 +161,7 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
     folder = folder or RunFolder(documents.sparkSession, label="near")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = folder.write("described", texts.mapInArrow(
-        _describe, "id long, n long, s1 long, s2 long, bands array<long>, " + ", ".join(f"{g} long" for g in _SIGNATURE)))
+        _describe(_bands(threshold)), "id long, n long, s1 long, s2 long, bands array<long>, " + ", ".join(f"{g} long" for g in _SIGNATURE)))
     same = ["n", "s1", "s2"]
     filled = described.where("n > 0 AND id IS NOT NULL")
     copies = filled.groupBy(same).agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
@@ -167,7 +183,7 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
 
     around = company.join(centres, "key").where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     left, right = signatures.alias("l"), signatures.alias("r")
-    around = (around.join(left, F.col("a") == F.col("l.id")).join(right, (F.col("b") == F.col("r.id")) & _alike("l", "r"))
+    around = (around.join(left, F.col("a") == F.col("l.id")).join(right, (F.col("b") == F.col("r.id")) & _alike("l", "r", threshold))
               .select("a", "b").distinct())
     around = folder.write("around", around)
     first_links = folder.write("first_links", verify(around, sets, threshold))
@@ -179,7 +195,7 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
     marked = folder.write("marked", marked.join(mixed.select("key"), "key", "left_semi"))
     left, right = marked.alias("l"), marked.alias("r")
     across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-                       & (F.col("l.component") != F.col("r.component")) & _alike("l", "r")
+                       & (F.col("l.component") != F.col("r.component")) & _alike("l", "r", threshold)
                        # A pair that shares several bands is compared under the first of them only.
                        & (F.array_intersect("l.bands", "r.bands")[0] == F.col("l.key")))
     across = folder.write("across", across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())

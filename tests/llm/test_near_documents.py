@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from feedlake.llm.near_documents import near_duplicates
 
 
@@ -80,3 +81,14 @@ def test_every_text_of_a_shared_id_is_compared(spark):
     rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "c d e f g h")]
     out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in out) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_pairs_just_above_a_lower_threshold(spark):
+    # Made-up words; each pair shares 89 of 111 shingles, 80.2 %.
+    rows = []
+    for k in range(300):
+        words = [f"w{k}x{n}" for n in range(104)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:93], *(f"v{k}x{n}" for n in range(11))]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, df, "").collect()) == list(range(0, 600, 2))
+    assert all(r.kept for r in near_duplicates(df).collect())
