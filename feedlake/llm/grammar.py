@@ -44,8 +44,9 @@ def _on_hits(state: int, then: int, factor: float, symbols: str = INSULTS + THRE
     return {(state, symbol): (then, factor) for symbol in symbols}
 
 
-# A threat needs someone it is aimed at; an insult weighs more with one.
-AIMED = Transducer({(0, TARGET): (1, 1.0), (0, THREAT): (0, 0.0), **_on_hits(1, 1, 1.25)})
+# An insult weighs more with someone it is aimed at.  A threat needs one, who may also follow it:
+# its weight is held until the clause ends.
+AIMED = Transducer({(0, TARGET): (1, 1.0), (0, THREAT): (0, 1.25), **_on_hits(1, 1, 1.25)})
 # "not stupid" counts little; the negation is used up by what follows it.
 NEGATED = Transducer({(0, NEGATION): (1, 1.0), **_on_hits(1, 0, 0.4)})
 # What somebody else is said to have said counts less, to the end of the clause.
@@ -55,9 +56,11 @@ CLAUSE = AIMED * NEGATED * REPORTED
 
 def clause_weight(symbols: str) -> float:
     """The summed weight of a clause's insults and threats, in tenths of the strongest insult."""
-    state, total = CLAUSE.start, 0.0
+    state, total, held = CLAUSE.start, 0.0, 0.0
     for symbol in symbols:
         state, factor = CLAUSE.step(state, symbol)
-        if symbol in HITS:
-            total += factor * (int(symbol) if symbol in INSULTS else 6)
-    return total / 10
+        if symbol == THREAT:
+            held += factor * 6
+        elif symbol in INSULTS:
+            total += factor * int(symbol)
+    return (total + held if TARGET in symbols else total) / 10

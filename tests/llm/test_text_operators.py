@@ -80,6 +80,7 @@ def test_clause_weights():
     symbols = toxicity._Symbols({"fool": "9", "dolt*": "9"})
     weigh = lambda text: toxicity.clause_weights(text, symbols)
     assert weigh("a calm day. kill time") == [0.0]
+    assert weigh("I will kill you") == weigh("you I will kill") == [0.75] and 0 < weigh("I will not kill you")[0] < 0.75
     assert weigh("you fool")[0] > weigh("a fool")[0] > weigh("he said fool")[0] > weigh("not a fool")[0] > 0
     assert weigh("doltish! fool") == [0.9, 0.9] and grammar.clause_weight("") == 0
 
