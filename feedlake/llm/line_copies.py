@@ -1,5 +1,8 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
+Exact repeats of any length go.  Only longer lines are also compared within edits, as two short
+ones can be that close and say different things.
+
 Two lines within ``EDITS`` edits agree in at least one of EDITS + 1 equal segments, shifted by no
 more than EDITS characters.  Each distinct line is indexed by its segments and looked up by the
 substrings that could match one of a line as long or slightly shorter.  Pairs that meet pass a
@@ -21,7 +24,7 @@ from feedlake.operators.dimensions import small
 from feedlake.plans.snapshots import RunFolder
 
 EDITS = 2
-MIN_CHARS = 20       # shorter lines (headings, greetings, brackets) recur by nature and always stay
+MIN_CHARS = 20       # of lines that are compared within edits; shorter ones only go as exact repeats
 SEEN = 200_000       # lines whose keys a task remembers to have given out
 
 
@@ -29,10 +32,10 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _lines(text: str | None) -> Iterator[tuple[int, str]]:
-    """The places and stripped texts of the lines that may be removed."""
+def _lines(text: str | None, least: int = 1) -> Iterator[tuple[int, str]]:
+    """The places and stripped texts of the lines of at least so many characters; blank lines have none."""
     for place, line in enumerate((text or "").split("\n")):
-        if len(line := line.strip()) >= MIN_CHARS:
+        if len(line := line.strip()) >= least:
             yield place, line
 
 
@@ -82,7 +85,7 @@ def _keys(edits: int):
             for start in range(0, len(batch), 500):
                 found, names, pairs, looks = [], [], [], []
                 for text in batch.column(1).slice(start, 500).to_pylist():
-                    for _, line in _lines(text):
+                    for _, line in _lines(text, MIN_CHARS):
                         if (name := _hash(line)) in seen:
                             continue
                         if len(seen) >= SEEN:
@@ -101,7 +104,7 @@ def _keys(edits: int):
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
-            own = {_hash(line): line for text in batch.column(1).slice(start, 500).to_pylist() for _, line in _lines(text)}
+            own = {_hash(line): line for text in batch.column(1).slice(start, 500).to_pylist() for _, line in _lines(text, MIN_CHARS)}
             yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), pa.array(list(own.values()), pa.string())], names=["line", "content"])
 
 
@@ -171,8 +174,9 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS, id_column:
     Lines are compared without white space at their ends; order is by document id, then place.  Of
     equal lines the first stays.  Of different lines within ``edits`` edits the later ones go, each
     because of an earlier line, and no two lines that stay are that close.  Lines under
-    ``MIN_CHARS`` characters always stay.  Null texts stay null with no lines.  Rows that repeat an
-    id count as the same place, so equal ones are treated alike; rows with a null id come first.
+    ``MIN_CHARS`` characters go only as exact repeats, and blank lines stay.  Null texts stay null
+    with no lines.  Rows that repeat an id count as the same place, so equal ones are treated alike;
+    rows with a null id come first.
     ``keep`` names further columns to carry along.
     """
     folder = folder or RunFolder(documents.sparkSession, label="lines")

@@ -32,10 +32,11 @@ def test_lines_that_stay_are_far_apart(spark):
     rows += [(90, None), (91, ""), (92, "short"), (None, "short\n\nshort")]
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS line", "1 AS id")
     out = {r.doc_id: r for r in line_copies.without_repeated_lines(df, keep=("line", "id")).collect()}
-    assert len(out) == len(rows) and out[90].text is None and out[None].text == "short\n\nshort" and out[0].line == "x"
-    stay = [x for k in range(40) for x in out[k].text.split("\n") if x != "short"]
+    assert len(out) == len(rows) and out[90].text is None and out[None].text == "short\n" and out[92].text == "" and out[0].line == "x"
+    stay = [x for k in range(40) for x in out[k].text.split("\n") if x]
     assert all(_table(a, b) > 2 for i, a in enumerate(stay) for b in stay[:i])
-    earlier = []
+    assert "short" not in stay
+    earlier = ["short"]
     for k in range(40):
         kept = out[k].text.split("\n")
         for line in rows[k][1].split("\n"):
