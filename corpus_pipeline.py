@@ -34,8 +34,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return docs.join(near_documents.near_duplicates(docs, NEAR).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id, and one of each group of equal rows."""
+    rows = near_documents.distinct_rows(docs, NEAR).where("NOT kept OR kept AND times > 1")
+    rows = RunFolder(spark, label="copies").write("rows", rows.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_hit"), "kept"))
+    marked = docs.withColumn("_mark", F.xxhash64("text"))
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("_mark") == F.col("_hit"))
+    repeated = marked.join(rows.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "_mark"])
+    return marked.join(rows, same, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -87,9 +87,9 @@ def _describe(n_bands: int):
                 lists = pa.ListArray.from_arrays(np.arange(0, (b - a + 1) * n_bands, n_bands, dtype=np.int32),
                                                  pa.array(bands.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(sums.view(np.int64)),
+                    [*(batch.column(k).slice(a, b - a) for k in (0, 2, 3)), pa.array(sizes), pa.array(sums.view(np.int64)),
                      pa.array(mixed.view(np.int64)), lists, *(pa.array(signature[:, k].copy().view(np.int64)) for k in range(len(_SIGNATURE)))],
-                    names=["id", "n", "s1", "s2", "bands", *_SIGNATURE])
+                    names=["id", "own_id", "mark", "n", "s1", "s2", "bands", *_SIGNATURE])
     return run
 
 
@@ -103,27 +103,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(threshold: int):
-    """Compare the members that follow each centre with it; only one centre is held at a time.
-
-    A centre whose id several rows share has a set for each of their texts.
-    """
+    """Compare the members that follow each centre with it; only one centre is held at a time."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre_sets, complete = [], True
+        items = np.zeros(0, np.uint64)
         for batch in batches:
             found: list[tuple[int, int]] = []
             for a, is_member, b, raw in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3)), batch.column(4), strict=True):
                 own = np.frombuffer(raw.as_buffer(), np.uint64)
                 if not is_member:
-                    centre_sets = [own] if complete else [*centre_sets, own]
-                    complete = False
+                    items = own
                     continue
-                complete = True
-                for items in centre_sets:
-                    at = np.searchsorted(items, own)
-                    shared = int((items[np.minimum(at, len(items) - 1)] == own).sum())
-                    if 100 * shared >= threshold * (len(items) + len(own) - shared):
-                        found.append((a, b))
-                        break
+                at = np.searchsorted(items, own)
+                shared = int((items[np.minimum(at, len(items) - 1)] == own).sum())
+                if 100 * shared >= threshold * (len(items) + len(own) - shared):
+                    found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
     return compare
 
@@ -150,20 +143,35 @@ def _alike(left: str, right: str, threshold: int) -> F.Column:
 
 def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column: str = "doc_id",
                     text_column: str = "text", folder: RunFolder | None = None) -> DataFrame:
-    """(id, n_shingles, component_id, kept) of every row of ``documents``.
+    """(id, n_shingles, component_id, kept) of every row of ``documents``, as in ``distinct_rows``.
+
+    Of several rows with the same id and text only one can be kept.
+    """
+    rows = distinct_rows(documents, threshold, id_column, text_column, folder)
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    return rows.select(id_column, "n_shingles", "component_id", F.when(F.col("copy") == 1, F.col("kept")).when(
+        F.col(id_column).isNotNull(), False).alias("kept"))
+
+
+def distinct_rows(documents: DataFrame, threshold: int = THRESHOLD, id_column: str = "doc_id",
+                  text_column: str = "text", folder: RunFolder | None = None) -> DataFrame:
+    """(id, mark, n_shingles, component_id, kept, times) of every distinct row of ``documents``.
 
-    Two documents are linked when their sets of 5-word shingles share at least ``threshold``
+    ``mark`` is a hash of the text and ``times`` how many rows have this id and text.  Two documents are linked when their sets of 5-word shingles share at least ``threshold``
     percent of their union; ``component_id`` is the smallest id reachable over links and ``kept``
-    marks the row that has it.  Null and empty texts, and texts of white space, have no shingles
-    and are linked with nothing.  Rows with a null id keep a null component.  Rows that repeat an
-    id are compared like any others and share its component.  Other columns are ignored.
+    marks one row that has it.  Null and empty texts, and texts of white space, have no shingles
+    and are linked with nothing.  Rows with a null id keep a null component.  Different texts of
+    one id are compared like any others, and each can be kept.  Other columns are ignored.
     """
     folder = folder or RunFolder(documents.sparkSession, label="near")
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    # Ids may repeat, so up to the last step ``id`` is a hash of a row's id and text.
+    own_id = F.col(id_column).cast("long")
+    texts = documents.select(F.xxhash64(own_id, text_column).alias("id"), F.col(text_column).alias("text"), own_id.alias("own_id"),
+                             F.xxhash64(text_column).alias("mark"))
     described = folder.write("described", texts.mapInArrow(
-        _describe(_bands(threshold)), "id long, n long, s1 long, s2 long, bands array<long>, " + ", ".join(f"{g} long" for g in _SIGNATURE)))
+        _describe(_bands(threshold)), "id long, own_id long, mark long, n long, s1 long, s2 long, bands array<long>, " + ", ".join(f"{g} long" for g in _SIGNATURE)))
     same = ["n", "s1", "s2"]
-    filled = described.where("n > 0 AND id IS NOT NULL")
+    filled = described.where("n > 0 AND own_id IS NOT NULL")
     copies = filled.groupBy(same).agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     copies = folder.write("copies", copies)
     grouped = filled.select("id", *same).join(copies, same).select("id", "first_id").where("id != first_id")
@@ -204,7 +212,12 @@ def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column:
     # Exact copies take the component of the text they repeat, without being part of the graph.
     copied = grouped.join(reached.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "id", F.coalesce("component", "first_id").alias("component"))
-    components = reached.unionByName(copied).groupBy("id").agg(F.min("component").alias("component"))
-    return described.select("id", "n").join(components, "id", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
-        (F.col("id") == F.coalesce("component", "id")).alias("kept"))
+    linked = reached.unionByName(copied)
+    linked = linked.unionByName(linked.select(F.col("component").alias("id"), "component")).groupBy("id").agg(F.min("component").alias("component"))
+    rows = described.groupBy("id").agg(*(F.first(c).alias(c) for c in ("own_id", "mark", "n")), F.count("*").alias("times"))
+    linked = folder.write("linked", linked.join(described.select("id", "own_id", "mark").distinct(), "id"))
+    heads = linked.groupBy("component").agg(F.min(F.struct("own_id", "mark")).alias("head"))
+    placed = rows.join(linked.join(small(heads), "component").select("id", "head"), "id", "left")
+    return placed.select(
+        F.col("own_id").alias(id_column), "mark", F.col("n").alias("n_shingles"), F.coalesce("head.own_id", "own_id").alias("component_id"),
+        F.when(F.col("own_id").isNotNull(), F.coalesce(F.col("head") == F.struct("own_id", "mark"), F.lit(True))).alias("kept"), "times")

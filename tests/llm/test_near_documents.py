@@ -92,3 +92,13 @@ def test_pairs_just_above_a_lower_threshold(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, df, "").collect()) == list(range(0, 600, 2))
     assert all(r.kept for r in near_duplicates(df).collect())
+
+
+def test_rows_of_a_shared_id_are_kept_one_by_one(spark):
+    one, other = (" ".join(f"{name}{k}" for k in range(120)) for name in ("a", "b"))  # made-up words
+    rows = [(2, one), (5, one), (5, other), (7, other + " end"), (8, "c d e f g h"), (8, "c d e f g h")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    out = near_duplicates(df).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in out) == [
+        (2, 2, True), (5, 2, False), (5, 5, True), (7, 5, False), (8, 8, False), (8, 8, True)]
+    assert sorted(map(tuple, corpus_pipeline.one_of_near_copies(spark, df, "").collect())) == [(2, one), (5, other), (8, "c d e f g h")]
