@@ -17,6 +17,7 @@ from feedlake.plans.snapshots import RunFolder
 WINDOW = 10
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ROW = ["id", "mark"]  # a document row: its id and a hash of its text, as ids may repeat
+NO_ID = -(1 << 63)    # stands for a null id, which no join would find
 
 
 def words_of(text: Column) -> Column:
@@ -26,7 +27,11 @@ def words_of(text: Column) -> Column:
 
 
 def _rows(documents: DataFrame, id_column: str) -> DataFrame:
-    return documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64("text").alias("mark"), "text")
+    return documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("mark"), "text")
+
+
+def _given_id() -> Column:
+    return F.when(F.col("id") != NO_ID, F.col("id"))
 
 
 def phrases(benchmark: DataFrame, counts: DataFrame, window: int) -> DataFrame:
@@ -82,7 +87,7 @@ class Search:
     def near(self, slack: int = 3) -> DataFrame:
         """(id, item_id): documents with both rare words of a phrase at most ``slack`` words out of place."""
         return (alignments(self.phrases, self.index, slack).join(small(self.items.select("item_id", "name")), "item_id")
-                .select(F.col("id").alias(self.id_column), F.col("name").alias("item_id")).distinct())
+                .select(_given_id().alias(self.id_column), F.col("name").alias("item_id")).distinct())
 
     def exact(self) -> DataFrame:
         """(id, mark, n_hit, items) of documents with a whole phrase: the words inside any, and the items they belong to."""
@@ -101,7 +106,7 @@ class Search:
 
         hits = both.select(*ROW, F.transform("laid", lambda x: F.struct(x["name"].alias("name"), covered(x).alias("places"))).alias("hits"))
         hits = hits.select(*ROW, F.filter("hits", lambda x: F.size(x["places"]) > 0).alias("hits")).where("size(hits) > 0")
-        return hits.select(*ROW, F.size(F.array_distinct(F.flatten("hits.places"))).cast("long").alias("n_hit"),
+        return hits.select(_given_id().alias("id"), "mark", F.size(F.array_distinct(F.flatten("hits.places"))).cast("long").alias("n_hit"),
                            F.array_sort(F.array_distinct(F.transform("hits", lambda x: x["name"].cast("string")))).alias("items"))
 
 
@@ -114,7 +119,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     repeat an id are judged by their own text; other columns are ignored.
     """
     hits = Search(documents, benchmark, window, id_column).exact()
-    counted = _rows(documents, id_column).select(*ROW, F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    counted = _rows(documents, id_column).select(_given_id().alias("id"), "mark", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     same = (F.col("d.id").eqNullSafe(F.col("h.id"))) & (F.col("d.mark") == F.col("h.mark"))
     return counted.alias("d").join(hits.alias("h"), same, "left").select(
         F.col("d.id").alias(id_column), "d.mark", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

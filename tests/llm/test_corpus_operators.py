@@ -103,3 +103,10 @@ def test_url_verdicts(spark):
     assert out[4][2:] == ("org/", "allow") and out[5][:3] == out[6][:3] == out[7][:3] == ("", "", None)
     assert out[8][2] == "org/" and out[9] == ("net", "/x/2", None, "block")
     assert url_rules.judge(df.limit(0), rules).count() == 0
+
+
+def test_passages_in_documents_without_an_id(spark):
+    item = "one two three four five six seven eight nine ten"  # made-up text
+    documents = spark.createDataFrame([(None, f"so {item} then"), (None, "clean"), (3, item)], "doc_id long, text string")
+    out = benchmark_index.contamination(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_hit) for r in out) == [(0, 0), (0, 10), (3, 10)]
