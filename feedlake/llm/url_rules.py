@@ -58,7 +58,7 @@ def url_parts(host: Column, path: Column) -> Column:
     parts = F.concat(
         F.transform(labels, lambda x: F.concat(F.lit("host:"), x)),
         F.array(F.concat(F.lit("domain:"), F.substring_index(host, ".", -2))),
-        F.transform(F.slice(segments, 1, 4), lambda x, k: F.concat(F.lit("path"), k.cast("string"), F.lit(":"), x)),
+        F.transform(segments, lambda x, k: F.concat(F.lit("path"), k.cast("string"), F.lit(":"), x)),
         F.array(F.concat(F.lit("ending:"), F.regexp_extract(path, "\\.([a-z0-9]{1,5})$", 1))))
     return F.array_distinct(parts)
 

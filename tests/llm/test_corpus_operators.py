@@ -110,3 +110,13 @@ def test_passages_in_documents_without_an_id(spark):
     documents = spark.createDataFrame([(None, f"so {item} then"), (None, "clean"), (3, item)], "doc_id long, text string")
     out = benchmark_index.contamination(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_hit) for r in out) == [(0, 0), (0, 10), (3, 10)]
+
+
+def test_parts_deep_in_a_path_decide(spark):
+    # Made-up pages; only the sixth segment tells which are blocked.
+    deep = lambda k, part: (k, f"https://s{k}.example/a{k}/b{k}/c{k}/d{k}/e{k}/{part}/{k}")
+    rows = [(k, f"https://{host}.example/a{k}/b{k}/c{k}/d{k}/e{k}/{part}/{k}") for k, (host, part) in enumerate([("bad", "ads"), ("good", "news")] * 20)]
+    pages = spark.createDataFrame([*rows, deep(90, "ads"), deep(91, "news")], "page_id long, url string")
+    rules = [url_rules.UrlRule("block", "bad.example", ""), url_rules.UrlRule("allow", "good.example", "")]
+    out = {r.page_id: r.verdict for r in url_rules.judge(pages, rules).collect()}
+    assert (out[90], out[91]) == ("block", "allow")
