@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import benchmark_index, line_copies, near_documents, near_vectors, packing, personal_data, quality, token_counts, toxicity, url_rules
+from feedlake.llm import benchmark_index, bin_packing, line_copies, near_documents, near_vectors, packing, personal_data, quality, token_counts, toxicity, url_rules
 from feedlake.llm.url_rules import UrlRule
 from feedlake.tables import read_table
 
@@ -34,6 +34,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed whole into as few sequences as possible: one row per piece, with a checksum of its token ids."""
+    pieces = bin_packing.pieces(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return bin_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, with a third of the labels held out of the training."""
     documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
