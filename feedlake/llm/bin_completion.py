@@ -114,13 +114,20 @@ def complete(counts: dict[int, int], capacity: int, nodes: int = NODES) -> Bins:
     Lengths lie between 1 and ``capacity``.  The result is the fewest possible whenever it equals
     ``fewest`` or the search ends before its last node.
     """
-    counts = {x: n for x, n in counts.items() if n}
-    best = best_fit(counts, capacity)
+    best = best_fit({x: n for x, n in counts.items() if n}, capacity)
     size, least = sum(times for times, _ in best), fewest(counts, capacity)
-    waiting: list[tuple[dict[int, int], Bins, int]] = [(counts, [], 0)]
+    numbers = np.zeros(capacity + 1, np.int64)
+    numbers[list(counts)] = list(counts.values())
+    # A state shares the counts of the state it came from until its turn, and links to the bins closed so far.
+    waiting: list[tuple[np.ndarray, tuple | None, int]] = [(numbers, None, 0)]
     node = 0
     while waiting and node < nodes and size > least:
-        left, closed, used = waiting.pop()
+        numbers, closed, used = waiting.pop()
+        if closed:
+            numbers = numbers.copy()
+            for x, n in closed[1][1]:
+                numbers[x] -= closed[1][0] * n
+        left = {int(x): int(numbers[x]) for x in np.flatnonzero(numbers)}
         if used + fewest(left, capacity) >= size:
             continue
         node += 1
@@ -128,15 +135,22 @@ def complete(counts: dict[int, int], capacity: int, nodes: int = NODES) -> Bins:
             rest = best_fit(left, capacity)
             total = used + sum(times for times, _ in rest)
             if total < size:
-                best, size = closed + rest, total
+                best, size = _unlinked(closed) + rest, total
             if not left:
                 continue
         longest = max(left)
-        left = {**left, longest: left[longest] - 1}
-        for filling in reversed(fillings(capacity - longest, left)):
+        others = {**left, longest: left[longest] - 1}
+        for filling in reversed(fillings(capacity - longest, others)):
             pattern = Counter((longest, *filling))
-            most = min((left[x] + (x == longest)) // n for x, n in pattern.items())
+            most = min(left[x] // n for x, n in pattern.items())
             for times in sorted({1, most}):
-                after = {x: n + (x == longest) - times * pattern[x] for x, n in left.items()}
-                waiting.append(({x: n for x, n in after.items() if n}, [*closed, (times, tuple(pattern.items()))], used + times))
+                waiting.append((numbers, (closed, (times, tuple(pattern.items()))), used + times))
     return best
+
+
+def _unlinked(closed: tuple | None) -> Bins:
+    bins = []
+    while closed:
+        closed, group = closed
+        bins.append(group)
+    return bins
