@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import benchmark_index, bin_packing, line_copies, near_documents, near_vectors, packing, personal_data, quality, token_counts, toxicity, url_rules
+from feedlake.llm import benchmark_index, bin_packing, filter_orders as orders, line_copies, near_documents, near_vectors, packing, personal_data, quality, token_counts, toxicity, url_rules
 from feedlake.llm.url_rules import UrlRule
 from feedlake.tables import read_table
 
@@ -99,3 +99,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with the number of near copies under its label and the smallest one reachable."""
     return near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents of every language, for all 120 orders of them."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return orders.removals(orders.document_kinds(documents, labels), "ABCDE")
