@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from feedlake.llm import manifest
 from pyspark.sql import functions as F
 
@@ -46,14 +48,15 @@ def _proofs(rows):
             yield row, leaf, trees[k][-1][0], top[-1][0], "".join(x for _, x in path), folded
 
 
-def test_proofs_lead_to_the_root_unless_a_row_changed(spark):
+@pytest.mark.parametrize("span", [3, manifest.SPAN])
+def test_proofs_lead_to_the_root_unless_a_row_changed(spark, span):
     # Group sizes around powers of two and of the stored span, one row alone, nulls and repeated rows.
     sizes = {None: 2, "": 1, "Z": 64, "a": 65, "é": 130, "漢": 3}
     rows = [(k, group, f"text {k}") for group, size in sizes.items() for k in range(size)] + [(None, "a", None), (5, "a", "text 5"), (5, "a", "other")]
     table = spark.createDataFrame(rows, "k long, kind string, value string").selectExpr("*", "1 AS tree", "2 AS place", "3 AS hash")
     hashed = table.withColumn("leaf", manifest.row_hash(F.col("k"), F.col("value"))).withColumn(
         "copy", F.when(F.col("k") % 10 == 3, F.sha2("leaf", 256)).otherwise(F.col("leaf")))
-    stored = manifest.Manifest(hashed, group="kind", order="k")
+    stored = manifest.Manifest(hashed, group="kind", order="k", span=span)
     out = stored.proofs("copy").collect()
     want = _proofs([(k, g, _leaf(k, v), _h(_leaf(k, v)) if k is not None and k % 10 == 3 else _leaf(k, v)) for k, g, v in rows])
     got = [(r.k, r.leaf, r.subroot, r.root, r.siblings.hex(), r.folded_root) for r in out]
