@@ -53,7 +53,7 @@ def test_records_envelopes_items_and_rejects(spark):
         ("p4", _ts(1), 4, 200, '{"result": {"youthPolicyList": [{"plcyNo": "9", "plcyNo": "9"}]}}'),
         ("p5", _ts(1), 5, 200, '{"result": {"youthPolicyList": []}}'),
         ("p6", _ts(1), 6, 200, '{"result": {"youthPolicyList": [{"plcyNo": nul'),
-        # Records at the root while the result envelope has none: not landed, not a reject.
+        # Records at the root while the result envelope has none: nothing lands.
         ("p7", _ts(1), 7, 200, json.dumps({"result": {"paging": {}}, "youthPolicyList": [{"plcyNo": "8"}]})),
     ]
     pages = _pages(spark, rows)
@@ -62,7 +62,7 @@ def test_records_envelopes_items_and_rejects(spark):
     rej = feed_pages.rejected_policy_records(pages).collect()
     assert sorted(tuple(r) for r in rej) == [("p1", "no_key", 2), ("p3", "http_status", None),
                                             ("p4", "bad_json", None), ("p5", "no_list", None),
-                                            ("p6", "bad_json", None)]
+                                            ("p6", "bad_json", None), ("p7", "no_list", None)]
 
 
 def test_first_arrival_and_content_a_b_a(spark):
