@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20240229)
@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2 ** 64; the table of the usual chunk size is kept."""
     if base in _powers and len(_powers[base]) >= size:
         return _powers[base][:size]
@@ -75,8 +75,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before[edges], after[edges - 1] = False, False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts]
+    np.cumsum(_BYTE_VALUES[data] * power_table(BASE, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * power_table(INVERSE, len(data))[starts]
     return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
 
 

@@ -45,6 +45,40 @@ def test_lines_that_stay_are_far_apart(spark):
     assert line_copies.without_repeated_lines(df.limit(0)).count() == 0
 
 
+def _kept_lines(rows: list[tuple[int, str]], edits: int = 2) -> dict[int, str]:
+    """The texts without every line that an earlier different line is near to, or that is repeated, by comparing all."""
+    earlier, out = [], {}
+    for name, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            if line not in earlier:
+                if not any(_table(line, x) <= min(edits, min(len(line), len(x)) // line_copies.PER_EDIT) for x in earlier):
+                    kept.append(line)
+                earlier.append(line)
+        out[name] = "\n".join(kept)
+    return out
+
+
+def test_lines_near_an_earlier_one_go_also_in_crowds(spark, monkeypatch):
+    monkeypatch.setattr(line_copies, "CROWD", 20)
+    rng = random.Random(8)
+    rows = []
+    for k in range(60):
+        day = "".join(rng.choice("0123456789") for _ in range(8))
+        lines = [f"Posted by the editors on {day} in all regions", f"No {day[:5]} {day[5:]}", f"{day} {day[::-1]} " + "ab" * rng.randint(1, 9)]
+        lines.append(lines[0][:rng.randrange(40)] + lines[0][rng.randrange(36, 44):])
+        rows.append((k, "\n".join(x.strip() for x in lines)))
+    out = {r.doc_id: r.text for r in line_copies.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == _kept_lines(rows)
+
+
+def test_chains_of_near_lines_leave_the_first(spark):
+    chain = ["the quick brown fox jumps over it", "the quick brown fox jumps over 12", "the quick brown fox jumps 3ver412", "Page 10 of 11", "Page 19 of 12"]
+    df = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    assert [r.text for r in line_copies.without_repeated_lines(df).orderBy("doc_id").collect()] == [chain[0], "", "", chain[3], chain[4]]
+    assert [r.n_removed for r in line_copies.without_repeated_lines(df, edits=0).collect()] == [0] * 5
+
+
 def test_passages_match_every_window(spark):
     rng = random.Random(4)
     word = lambda: rng.choice("the of and in to was for".split()) if rng.random() < 0.6 else rng.choice("abcdefgh") + str(rng.randint(0, 40))
