@@ -35,7 +35,8 @@ FINGERPRINT_COLUMNS = ("options_count", "options_set_hash")
 def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_root: str | None = None,
                   which: str = "all", skip_classify: bool = False,
                   join_ways: DataFrame | None = None, pages: DataFrame | None = None,
-                  state: dict[str, DataFrame] | None = None) -> tuple[RunFolder, DataFrame]:
+                  state: dict[str, DataFrame] | None = None,
+                  landed: dict[str, DataFrame] | None = None) -> tuple[RunFolder, DataFrame]:
     """Whole product load: page log -> landings -> product and option history ->
     fingerprints -> sign-up channels -> flags for new versions.
 
@@ -44,7 +45,8 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
     ``product``, ``product_option`` and ``product_flag`` (default: the stored ones), ``base_landing`` and ``option_landing`` (default: start
     from scratch), to which new records are added.  ``pages`` defaults to the stored page log.  ``join_ways`` is the stored channel table; without one, the
     channel rows of the versions already stored are derived from their ``join_way``
-    lists.  Returns the run folder and the audit counts (stage, action, rows).
+    lists.  ``landed`` holds landings of earlier loads that stay where they are: this load writes only
+    its own new rows and reads both together.  Returns the run folder and the audit counts (stage, action, rows).
     """
     t = Tables(spark, tables_dir)
     state = state or {}
@@ -60,6 +62,8 @@ def load_products(spark: SparkSession, tables_dir: str, run_ts=RUN_TS, state_roo
         pages = pages.where(F.col("product_type") == which.upper())
     base, options_landed = (
         run.write(name, land(pages) if name not in state else state[name].unionByName(land(pages, state[name])))
+        for name, land in (("base_landing", pl.base_landing), ("option_landing", pl.option_landing))) if landed is None else (
+        landed[name].unionByName(run.write(name, land(pages, landed[name]))) if name in landed else run.write(name, land(pages))
         for name, land in (("base_landing", pl.base_landing), ("option_landing", pl.option_landing)))
     latest = pl.latest_versions(base)
     product = mg.number_inserted(pl.scd2_products(stored_product, latest, run_ts), stored_product, pl.BUSINESS_KEY)
