@@ -1,14 +1,16 @@
 """Near-duplicate embedding vectors by a pivot-permutation index.
 
 Every vector is described by the few reference vectors (pivots) nearest to it, in order.  Close
-vectors see nearly the same pivots, so the vectors listed under one pivot are the candidates for
-each other: pairs that share enough pivots are compared by cosine.  A pivot's list is cut into
+vectors see nearly the same pivots, so each vector is listed under its very nearest ones, and those of
+one list that share enough of all their pivots are compared by cosine.  The number of pivots grows
+with the square root of the rows, which keeps lists short.  A pivot's list is cut into
 blocks and each pair of blocks is one small task, which returns counts and a spanning set of links,
 never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +22,9 @@ from feedlake.llm.components import connected_components
 from feedlake.plans.snapshots import RunFolder
 
 THRESHOLD = 0.93
-PIVOTS = 64      # vectors sampled as references, the only part that is not computed from all rows
-LISTED = 10      # nearest pivots that describe a vector
+FEWEST, MOST = 64, 8192  # bounds of the number of pivots, the only part that is not computed from all rows
+NEAREST = 10     # pivots that describe a vector
+LISTED = 4       # of these, the nearest ones, under which it is looked up
 SHARED = 3       # pivots that a pair must have in common to be compared
 BLOCK = 512
 
@@ -33,13 +36,19 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest(pivots: np.ndarray):
+def _nearest(pivots: list[list[float]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}
         for batch in batches:
-            if len(batch):
-                near = np.argsort(-(_unit(batch.column("v")) @ pivots.T), axis=1, kind="stable")[:, :LISTED].astype(np.int32)
+            widths = batch.column("width").to_numpy()
+            for width in np.unique(widths):
+                if width not in known:  # any vector can be a reference, so those of other lengths are cut or filled up
+                    fitted = np.array([(p + [0.0] * int(width))[:width] for p in pivots])
+                    known = {width: fitted / np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), 1e-300)}
+                part = batch.filter(pa.array(widths == width))
+                near = np.argsort(-(_unit(part.column("v")) @ known[width].T), axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
                 lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, near.shape[1], dtype=np.int32), pa.array(near.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "pivots"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "pivots"])
     return run
 
 
@@ -50,11 +59,16 @@ def _compare(threshold: float):
         names, weights = cell.column("id").to_numpy(), cell.column("copies").to_numpy()
         second = cell.column("second").to_numpy(zero_copy_only=False)
         vectors = _unit(cell.column("v"))
-        has = np.zeros((len(names), PIVOTS), np.float32)
-        for row, own in enumerate(cell.column("pivots").to_pylist()):
-            has[row, own] = 1
-        linked = (vectors @ vectors.T >= threshold) & (has @ has.T >= min(SHARED, int(has[0].sum())))
-        linked &= has[:, :pivot] @ has[:, :pivot].T == 0  # only under the first pivot that both have
+        pivots = cell.column("pivots").combine_chunks().flatten().to_numpy().reshape(len(names), -1)
+        seen, places = np.unique(pivots, return_inverse=True)
+        places = places.reshape(pivots.shape)
+        has, listed = np.zeros((2, len(names), len(seen)), np.float32)
+        np.put_along_axis(has, places, 1, axis=1)
+        np.put_along_axis(listed, places[:, :LISTED], 1, axis=1)
+        linked = has @ has.T >= min(SHARED, pivots.shape[1])
+        listed = listed[:, seen < pivot]
+        linked &= listed @ listed.T == 0  # only under the first list that both are on
+        linked &= vectors @ vectors.T >= threshold
         if second.any():
             linked &= second[:, None] != second[None, :]
         np.fill_diagonal(linked, False)
@@ -76,7 +90,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD, id_colu
 
     Vectors are linked when their labels are equal and their cosine reaches ``threshold``.  A null
     label, and a vector that is null, empty, zero or holds a null, NaN or infinity, links with
-    nothing.  ``n_links`` counts other rows, copies included; ``component_id`` is the smallest id
+    nothing; neither do vectors of different lengths with each other.  ``n_links`` counts other rows, copies included; ``component_id`` is the smallest id
     reachable.  Rows that repeat an id count as copies with one name.  Other columns are ignored.
     """
     folder = folder or RunFolder(embeddings.sparkSession, label="vectors")
@@ -87,20 +101,20 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD, id_colu
     useful = useful.withColumn("same", F.xxhash64("v", "label")).withColumn("same2", F.hash("v"))
     key = ["label", "same", "same2"]
     distinct = folder.write("distinct", useful.groupBy(key).agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("v").alias("v")))
-    chosen = distinct.orderBy("same", "id").limit(PIVOTS).select("v").collect()
+    wanted = min(MOST, max(FEWEST, 2 * math.isqrt(distinct.count())))
+    chosen = distinct.orderBy("same", "id").limit(wanted).select("v").collect()
     if not chosen:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    width = len(chosen[0].v)
-    pivots = _unit(pa.array([x.v for x in chosen if len(x.v) == width], pa.list_(pa.float64())))
-    described = distinct.where(F.size("v") == width).select("label", "id", "copies", "v").mapInArrow(
-        _nearest(pivots), f"label {dict(rows.dtypes)['label']}, id long, copies long, v array<double>, pivots array<int>")
-    lists = folder.write("described", described).withColumn("pivot", F.explode("pivots"))
-    sizes = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    dealt = lists.join(sizes, ["label", "pivot"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    described = distinct.select("label", F.size("v").alias("width"), "id", "copies", "v").mapInArrow(
+        _nearest([x.v for x in chosen]), f"label {dict(rows.dtypes)['label']}, width int, id long, copies long, v array<double>, pivots array<int>")
+    lists = folder.write("described", described).withColumn("pivot", F.explode(F.slice("pivots", 1, LISTED)))
+    group = ["label", "width", "pivot"]
+    sizes = lists.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = lists.join(sizes, group).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "label", "pivot", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), (F.col("part") > F.col("other")).alias("second"),
+        *group, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), (F.col("part") > F.col("other")).alias("second"),
         "id", "copies", "v", "pivots")
-    links = folder.write("links", cells.groupBy("label", "pivot", "low", "high").applyInArrow(_compare(threshold), "a long, b long, links long"))
+    links = folder.write("links", cells.groupBy(*group, "low", "high").applyInArrow(_compare(threshold), "a long, b long, links long"))
     components = connected_components(links.select("a", "b"), folder, "vectors").groupBy("id").agg(F.min("component").alias("component"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     found = (distinct.select(*key, "id", "copies").join(counts, "id", "left").join(components, "id", "left")

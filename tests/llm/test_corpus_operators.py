@@ -154,3 +154,23 @@ def test_parts_deep_in_a_path_decide(spark):
     rules = [url_rules.UrlRule("block", "bad.example", ""), url_rules.UrlRule("allow", "good.example", "")]
     out = {r.page_id: r.verdict for r in url_rules.judge(pages, rules).collect()}
     assert (out[90], out[91]) == ("block", "allow")
+
+
+def test_most_links_are_found_among_many_vectors_of_two_lengths(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for width in (48, 32):
+        base = rng.normal(size=(1500, width))
+        base /= np.linalg.norm(base, axis=1, keepdims=True)
+        other = rng.normal(size=base.shape)
+        other -= (other * base).sum(axis=1, keepdims=True) * base
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        cosine = rng.uniform(0.93, 0.95, (len(base), 1))
+        rows += [(len(rows) + k, v.tolist(), 1) for k, v in enumerate(np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * other]))]
+    links = 0
+    for width in (48, 32):
+        vectors = np.array([v for _, v, _ in rows if len(v) == width])
+        links += int((vectors @ vectors.T >= 0.93).sum()) - len(vectors)
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(8)
+    found = near_vectors.near_duplicates(df).selectExpr("sum(n_links)").first()[0]
+    assert 0.95 * links <= found <= links
