@@ -15,7 +15,7 @@ import math
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import pandas as pd
@@ -29,6 +29,8 @@ Transport = Callable[[str, dict], tuple[int, str]]
 PAGE_SCHEMA = ("feed string, kind string, product_type string, page_no int, page_size int, base_url string, "
                "query_params string, http_status int, payload string, ingested_at timestamp, total_pages int")
 
+HELD_TEXT = 4_000_000  # characters of fetched pages that a task holds before it passes them on
+
 
 @dataclass
 class Feed:
@@ -113,6 +115,20 @@ def _row(feed: dict, page: int, size: int, status: int, text: str) -> dict:
             "total_pages": total_pages(feed["kind"], text)}
 
 
+def _frames(rows: Iterable[dict]) -> Iterator[pd.DataFrame]:
+    """Page rows in frames of about ``HELD_TEXT`` characters, so that a task's memory does not grow with its pages."""
+    columns = [c.split()[0] for c in PAGE_SCHEMA.split(", ")]
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row["payload"])
+        if size >= HELD_TEXT:
+            yield pd.DataFrame(held, columns=columns)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
 def fetch_pages(spark: SparkSession, feeds: list[Feed], transport: Transport, stage_dir: str,
                 start_page: int = 1, end_page: int = 0, page_size: int = 100, attempts: int = 5,
                 pause: float = 0.2, partitions: int | None = None) -> DataFrame:
@@ -125,15 +141,12 @@ def fetch_pages(spark: SparkSession, feeds: list[Feed], transport: Transport, st
     """
     spec = spark.createDataFrame([(json.dumps(asdict(f)),) for f in feeds], "feed_spec string")
 
+    def get(f: dict, page: int) -> dict:
+        params = {**f["params"], f["page_param"]: page, f["size_param"]: page_size}
+        return _row(f, page, page_size, *_fetch(transport, f["base_url"], params, attempts, pause))
+
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for s in pdf["feed_spec"]:
-                f = json.loads(s)
-                params = {**f["params"], f["page_param"]: start_page, f["size_param"]: page_size}
-                status, text = _fetch(transport, f["base_url"], params, attempts, pause)
-                rows.append(_row(f, start_page, page_size, status, text))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+        return _frames(get(json.loads(s), start_page) for pdf in batches for s in pdf["feed_spec"])
 
     first_path = stage_dir.rstrip("/") + "/first_pages"
     spec.repartition(max(len(feeds), 1)).mapInPandas(first, PAGE_SCHEMA).write.mode("errorifexists").parquet(first_path)
@@ -145,34 +158,32 @@ def fetch_pages(spark: SparkSession, feeds: list[Feed], transport: Transport, st
                          .otherwise(F.array().cast("array<int>"))
     requests = known.select("feed_spec", F.explode(pages_after_first).alias("page_no"))
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for pdf in batches:
-            rows = []
             for s, page in zip(pdf["feed_spec"], pdf["page_no"]):
-                f = json.loads(s)
-                params = {**f["params"], f["page_param"]: int(page), f["size_param"]: page_size}
-                status, text = _fetch(transport, f["base_url"], params, attempts, pause)
-                rows.append(_row(f, int(page), page_size, status, text))
+                yield get(json.loads(s), int(page))
                 time.sleep(pause)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(counted(batches))
 
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rest = requests.repartition(n).mapInPandas(each, PAGE_SCHEMA)
     unknown = firsts.where(F.col("total_pages").isNull() & (F.col("http_status") == 200)).join(spec_by_name, "feed")
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def following(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         for pdf in batches:
-            rows = []
-            for s, text0 in zip(pdf["feed_spec"], pdf["payload"]):
-                f = json.loads(s)
-                page, text = start_page, text0
+            for s, text in zip(pdf["feed_spec"], pdf["payload"]):
+                f, page = json.loads(s), start_page
                 while _items(f["kind"], text) > 0 and (end_page <= 0 or page < end_page):
                     page += 1
-                    params = {**f["params"], f["page_param"]: page, f["size_param"]: page_size}
-                    status, text = _fetch(transport, f["base_url"], params, attempts, pause)
-                    rows.append(_row(f, page, page_size, status, text))
+                    row = get(f, page)
+                    text = row["payload"]
+                    yield row
                     time.sleep(pause)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(following(batches))
 
     walked = unknown.select("feed_spec", "payload").mapInPandas(walk, PAGE_SCHEMA)
     return firsts.unionByName(rest).unionByName(walked)

@@ -94,3 +94,12 @@ def test_lasting_error_stops_the_fetch(spark, scratch_dir):
     feeds = [fetch.Feed("youth", "https://feed.invalid/policies", "policy")]
     with pytest.raises(Exception, match="status 500"):
         fetch.fetch_pages(spark, feeds, OddFeed(bad=(2,)), os.path.join(scratch_dir, "stage"), attempts=2, pause=0.0).collect()
+
+
+def test_pages_are_passed_on_before_all_are_fetched():
+    # Made-up pages of a quarter of the text that a task may hold.
+    taken = []
+    rows = ({"page_no": n, "payload": "x" * (fetch.HELD_TEXT // 4)} for n in range(20) if not taken.append(n))
+    frames = fetch._frames(rows)
+    assert len(next(frames)) == 4 and taken == [0, 1, 2, 3]
+    assert sum(map(len, frames)) == 16
