@@ -93,7 +93,7 @@ def terms_of(text: Column) -> Column:
 
 
 def revealing_terms(found: DataFrame, documents: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataFrame]:
-    """(term, share) of terms that reveal a value, and (id, mark, term) of the documents with candidates.
+    """(term, share) of terms that reveal a value, and (id, mark, term) of the documents with them.
 
     ``share`` is how many of the term's documents have it beside one and the same value.  Equal
     surroundings count once, so copies of a document are no evidence.
@@ -105,13 +105,14 @@ def revealing_terms(found: DataFrame, documents: DataFrame, folder: RunFolder) -
     shared = (beside.groupBy("term", "value", "context").agg(F.min("id").alias("id")).groupBy("term", "value").agg(F.count("*").alias("together"))
               .where(F.col("together") >= SUPPORT))
     shared = folder.write("shared", shared.groupBy("term").agg(F.max_by("value", F.struct("together", "value")).alias("value")))
-    known = small(shared.select("term"))
-    holding = folder.write("holding", documents.select(*ROW, F.explode(terms_of(F.col("text"))).alias("term")).join(known, "term"))
-    whole = holding.groupBy("term").agg(F.count("*").alias("documents"))
+    terms = documents.select(*ROW, F.explode(terms_of(F.col("text"))).alias("term"))
+    whole = terms.groupBy("term").agg(F.count("*").alias("documents"))
     with_value = beside.join(shared, ["term", "value"], "left_semi").select("term", "value", *ROW).distinct().join(
         shared, ["term", "value"]).groupBy("term").agg(F.count("*").alias("together"))
     rated = with_value.join(whole, "term").select("term", (F.col("together") / F.col("documents")).alias("share"))
-    return folder.write("rated", rated.where(F.col("share") >= GENERALISE)), holding
+    rated = folder.write("rated", rated.where(F.col("share") >= GENERALISE))
+    # Many terms stand beside some value, few reveal one: only these are looked up in the documents.
+    return rated, folder.write("holding", terms.join(small(rated.select("term")), "term"))
 
 
 def find(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", folder: RunFolder | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlake.llm import grammar, packing, personal_data, quality, token_counts, toxicity
+from feedlake.plans.snapshots import RunFolder
 
 # Made-up texts, with made-up personal data.
 TEXTS = ["Hello  world\n\tagain ", None, "", "  \n", "é́ \U0001f600 it's IT'S 12 34\x1cx", "<|endoftext|> a<|startoftext|>", "x" * 3000, "word " * 3000,
@@ -76,6 +77,15 @@ def test_terms_that_reveal_a_value(spark):
     assert out[0] == [("secret", "Zelphina"), ("email", "z@mail.example.com")] and out[10] == []
 
 
+def test_only_revealing_terms_are_looked_up_in_the_documents(spark, scratch_dir):
+    # Made-up notes: "note" and "from" stand beside the made-up address, but in most other documents too.
+    rows = [(k, f"note {w} from Zelphina at z@mail.example.com {w}") for k, w in enumerate(("alpha", "gamma", "delta", "theta"))]
+    rows += [(k, "note from nobody now") for k in range(10, 60)]
+    folder = RunFolder(spark, scratch_dir)
+    personal_data.find(spark.createDataFrame(rows, "doc_id long, text string"), folder=folder)
+    assert {r.term for r in spark.read.parquet(folder.written["holding"]).collect()} == {"zelphina"}
+
+
 def test_clause_weights():
     symbols = toxicity._Symbols({"fool": "9", "dolt*": "9"})
     weigh = lambda text: toxicity.clause_weights(text, symbols)
