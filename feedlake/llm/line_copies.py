@@ -28,7 +28,7 @@ from feedlake.plans.snapshots import RunFolder
 EDITS = 2
 PER_EDIT = 10        # characters that a line needs for each edit
 SEEN = 200_000       # lines whose keys a task remembers to have given out
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 17
 CROWD = 100_000      # pairs under one key beyond which its lines are told apart by their other parts
 
 
@@ -175,18 +175,20 @@ def _close(edits: int):
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the lines given for them, with the numbers of lines before and removed."""
-    for batch in batches:
-        sizes, removed, texts = [], [], []
-        for text, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            lines = text.split("\n") if text else []
-            drop = {(x["place"], x["line"]) for x in gone or ()}
-            drop = {place for place, line in _lines(text) if (place, _hash(line)) in drop} if drop else drop
-            sizes.append(len(lines))
-            removed.append(len(drop))
-            texts.append("\n".join(x for k, x in enumerate(lines) if k not in drop) if drop else text)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string()),
-                                          *(batch.column(k) for k in range(3, batch.num_columns))],
-                                         names=["id", "n_lines", "n_removed", "text", *batch.schema.names[3:]])
+    for whole in batches:
+        for start in range(0, len(whole), 500):
+            batch = whole.slice(start, 500)
+            sizes, removed, texts = [], [], []
+            for text, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                lines = text.split("\n") if text else []
+                drop = {(x["place"], x["line"]) for x in gone or ()}
+                drop = {place for place, line in _lines(text) if (place, _hash(line)) in drop} if drop else drop
+                sizes.append(len(lines))
+                removed.append(len(drop))
+                texts.append("\n".join(x for k, x in enumerate(lines) if k not in drop) if drop else text)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string()),
+                                              *(batch.column(k) for k in range(3, batch.num_columns))],
+                                             names=["id", "n_lines", "n_removed", "text", *batch.schema.names[3:]])
 
 
 def _near(documents: DataFrame, firsts: DataFrame, edits: int, folder: RunFolder) -> DataFrame:
