@@ -141,6 +141,13 @@ def _alike(left: str, right: str, threshold: int) -> F.Column:
     return F.expr(f"{' + '.join(terms)} <= {_most_different(threshold)}")
 
 
+def _in_mixed_bands(company: DataFrame, joined: DataFrame) -> DataFrame:
+    """(key, id, component) of the texts in bands that hold more than one component; a text without links is its own."""
+    placed = company.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(mixed.select("key"), "key", "left_semi")
+
+
 def near_duplicates(documents: DataFrame, threshold: int = THRESHOLD, id_column: str = "doc_id",
                     text_column: str = "text", folder: RunFolder | None = None) -> DataFrame:
     """(id, n_shingles, component_id, kept) of every row of ``documents``, as in ``distinct_rows``.
@@ -184,9 +191,9 @@ def distinct_rows(documents: DataFrame, threshold: int = THRESHOLD, id_column: s
     degree = company.groupBy("id").agg(F.sum("size").alias("degree"))
     ranked = company.join(degree, "id")
     centres = ranked.groupBy("key").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("centre"))
-    signatures = folder.write("signatures", described.join(degree.select("id"), "id", "left_semi").select("id", "bands", *_SIGNATURE))
-    ids = degree.select("id")
-    sets = folder.write("sets", texts.join(small(ids, BROADCAST_IDS), "id", "left_semi").mapInArrow(_sets, "id long, items binary")
+    ids = small(degree.select("id"), BROADCAST_IDS)
+    signatures = folder.write("signatures", described.join(ids, "id", "left_semi").select("id", "bands", *_SIGNATURE))
+    sets = folder.write("sets", texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, items binary")
                         .where("length(items) > 0"))
 
     around = company.join(centres, "key").where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
@@ -197,10 +204,8 @@ def distinct_rows(documents: DataFrame, threshold: int = THRESHOLD, id_column: s
     first_links = folder.write("first_links", verify(around, sets, threshold))
     joined = connected_components(first_links, folder, "first")
 
-    marked = (company.select("id", "key").join(joined, "id", "left").join(signatures, "id").where("array_contains(bands, key)")
-              .select("id", "key", F.coalesce("component", "id").alias("component"), "bands", *_SIGNATURE))
-    mixed = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    marked = folder.write("marked", marked.join(mixed.select("key"), "key", "left_semi"))
+    # Signatures are wide, so they are joined last, to the texts that still need comparing.
+    marked = folder.write("marked", _in_mixed_bands(company, joined).join(signatures, "id").where("array_contains(bands, key)"))
     left, right = marked.alias("l"), marked.alias("r")
     across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
                        & (F.col("l.component") != F.col("r.component")) & _alike("l", "r", threshold)

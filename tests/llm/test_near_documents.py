@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from feedlake.llm.near_documents import near_duplicates
+from feedlake.llm.near_documents import _in_mixed_bands, near_duplicates
 
 
 def shingles(text):
@@ -102,3 +102,11 @@ def test_rows_of_a_shared_id_are_kept_one_by_one(spark):
     assert sorted((r.doc_id, r.component_id, r.kept) for r in out) == [
         (2, 2, True), (5, 2, False), (5, 5, True), (7, 5, False), (8, 8, False), (8, 8, True)]
     assert sorted(map(tuple, corpus_pipeline.one_of_near_copies(spark, df, "").collect())) == [(2, one), (5, other), (8, "c d e f g h")]
+
+
+def test_only_texts_of_bands_with_several_components_are_left_to_compare(spark):
+    company = spark.createDataFrame([(10, 1), (10, 2), (20, 1), (20, 3), (30, 4), (30, 5)], "key long, id long")
+    joined = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
+    left = _in_mixed_bands(company, joined)
+    assert left.columns == ["key", "id", "component"]
+    assert sorted(map(tuple, left.collect())) == [(20, 1, 1), (20, 3, 3), (30, 4, 4), (30, 5, 5)]
